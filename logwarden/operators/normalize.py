@@ -1,7 +1,7 @@
 """Normalise each feed into the unified event table and union them.
 
-Each feed is de-duplicated on its record id (redelivered copies are identical
-rows), mapped by literal lookups, and given the rolling failure count of its own
+Each feed is de-duplicated (redelivered copies are identical rows sharing the
+record id), mapped by literal lookups, and given the rolling failure count of its own
 failure kinds. The union is a plain ``unionByName``; no shuffle is added beyond
 the per-feed de-duplication and the failure windows.
 """
@@ -18,6 +18,15 @@ from ..functions import taxonomy as TX
 from . import authlog, rolling
 
 
+# Columns the normalisers read; copies share their id, so a distinct over these
+# columns keeps one row per record while the scan skips the rest.
+FLOW_COLUMNS = ["flow_id", "timestamp", "src_ip", "src_port", "dst_ip", "dst_port", "protocol",
+                "protocol_name", "dst_service", "flow_duration_us", "fwd_bytes", "bwd_bytes",
+                "label"]
+WINDOWS_COLUMNS = ["record_id", "timestamp", "event_id", "user", "source_ip", "port",
+                   "logon_type_name", "process_name"]
+
+
 def auth_features(classified: DataFrame, threshold: int = 5,
                   lookback_seconds: int | None = 3600) -> DataFrame:
     """Classified lines plus failure and privilege flags, rolling counts and look-backs."""
@@ -82,7 +91,8 @@ def _flow_common(df: DataFrame, ts, fwd, bwd, duration):
 
 def normalize_flows(flows: DataFrame) -> DataFrame:
     """Labelled flow rows as unified events, with a rolling count over DoS and SSH brute force."""
-    df = flows.dropDuplicates(["flow_id"]).withColumn("_ts", S.flow_timestamp(F.col("timestamp")))
+    df = (flows.select(*FLOW_COLUMNS).dropDuplicates()
+          .withColumn("_ts", S.flow_timestamp(F.col("timestamp"))))
     label = F.col("label")
     df = rolling.with_rolling_failures(df, "src_ip", "_ts", "flow_id",
                                        label.isin(TX.NETWORK_FAILURE_LABELS))
@@ -126,7 +136,7 @@ def resolve_flow_columns(df: DataFrame) -> DataFrame:
 
 def normalize_exported_flows(export: DataFrame, id_column: str = "row_id") -> DataFrame:
     """Unlabelled flows of the second exporter as unified events."""
-    df = resolve_flow_columns(export.dropDuplicates([id_column]))
+    df = resolve_flow_columns(export.dropDuplicates())
     ts = S.flow_timestamp(F.col("timestamp"))
     extra = F.concat(F.coalesce(F.col("protocol"), F.lit("")), F.lit(" → "))
     return _unified_select(
@@ -145,7 +155,7 @@ def windows_code(col):
 
 def normalize_windows(events: DataFrame) -> DataFrame:
     """Windows security events as unified events, keyed on the numeric event code."""
-    df = (events.dropDuplicates(["record_id"])
+    df = (events.select(*WINDOWS_COLUMNS).dropDuplicates()
           .withColumn("_ts", S.windows_timestamp(F.col("timestamp")))
           .withColumn("_code", windows_code(F.col("event_id"))))
     code = F.col("_code")
