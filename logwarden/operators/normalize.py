@@ -195,3 +195,61 @@ def unify(frames: list[DataFrame], spark: SparkSession | None = None) -> DataFra
             .withColumn("duration_sec", F.coalesce(F.col("duration_sec"), F.lit(0.0)))
             .withColumn("is_anomaly_hint", F.coalesce(F.col("is_anomaly_hint"), F.lit(False)))
             .select(*schemas.UNIFIED_COLUMNS))
+
+
+# The Windows normalisation stated in DuckDB SQL over the raw ``win_events``
+# table, used by the tests as an independent statement of the expected rows.
+WINDOWS_EVENTS_SQL = r"""
+WITH w AS (
+  SELECT DISTINCT * FROM win_events
+), parsed AS (
+  SELECT record_id, source_ip, "user", process_name, logon_type_name,
+    CASE
+      WHEN regexp_full_match(trim(timestamp), '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?Z')
+        THEN try_cast(replace(regexp_replace(trim(timestamp), '^(.{19}(\.\d{1,6})?)\d*Z$', '\1'), 'T', ' ') AS TIMESTAMP)
+      WHEN regexp_full_match(trim(timestamp), '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\+00:00')
+        THEN try_cast(substr(trim(timestamp), 1, 19) AS TIMESTAMP)
+    END AS ts,
+    coalesce(CASE WHEN isfinite(try_cast(trim(event_id) AS DOUBLE))
+                  THEN CAST(trunc(try_cast(trim(event_id) AS DOUBLE)) AS INTEGER) END, 0) AS code,
+    CASE WHEN isfinite(try_cast(trim(port) AS DOUBLE))
+         THEN CAST(trunc(try_cast(trim(port) AS DOUBLE)) AS INTEGER) END AS port_int
+  FROM w
+), fails AS (
+  SELECT record_id, source_ip, ts FROM parsed
+  WHERE code IN (4625, 4740) AND source_ip IS NOT NULL AND ts IS NOT NULL
+), counted AS (
+  SELECT f.record_id, count(*) AS n
+  FROM fails f JOIN fails g ON f.source_ip = g.source_ip
+   AND g.ts > f.ts - INTERVAL 300 SECOND
+   AND (g.ts < f.ts OR (g.ts = f.ts AND g.record_id <= f.record_id))
+  GROUP BY f.record_id
+)
+SELECT p.record_id AS id, p.ts AS timestamp, 'windows' AS source,
+  CASE WHEN code = 4624 THEN 'auth_success'
+       WHEN code IN (4625, 4776) THEN 'auth_failure'
+       WHEN code IN (4648, 4672) THEN 'privilege_op'
+       WHEN code = 4688 THEN 'process_created'
+       WHEN code = 4698 THEN 'scheduled_task'
+       WHEN code IN (4720, 4726, 4756) THEN 'account_change'
+       WHEN code = 4740 THEN 'brute_force'
+       WHEN code IN (4778, 4779) THEN 'session'
+       WHEN code = 7045 THEN 'service_install'
+       WHEN code = 1102 THEN 'log_cleared'
+       ELSE 'win_other' END AS event_type,
+  source_ip AS src_ip, CAST(NULL AS VARCHAR) AS dst_ip, port_int AS src_port,
+  CAST(NULL AS INTEGER) AS dst_port, "user",
+  CASE WHEN code IN (4720, 4726, 7045, 1102) THEN 5
+       WHEN code IN (4648, 4672, 4740) THEN 4
+       WHEN code IN (4625, 4776, 4698, 4756) THEN 3
+       WHEN code = 4688 THEN 2
+       ELSE 1 END AS severity,
+  code IN (1102, 4648, 4672, 4698, 4720, 4726, 4740, 7045) AS is_anomaly_hint,
+  coalesce(CAST(hour(ts) AS INTEGER), 12) AS hour_of_day,
+  CASE WHEN ts IS NOT NULL AND (hour(ts) >= 22 OR hour(ts) <= 5) THEN 1 ELSE 0 END AS is_night,
+  CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+  coalesce(c.n, 0) AS failed_last_5min, CAST(0 AS BIGINT) AS bytes_total,
+  CAST(0.0 AS DOUBLE) AS duration_sec, 'EventID_' || CAST(code AS VARCHAR) AS raw_event_type,
+  coalesce(nullif(process_name, ''), logon_type_name, '') AS extra
+FROM parsed p LEFT JOIN counted c ON p.record_id = c.record_id
+"""

@@ -172,3 +172,13 @@ def upgrade_legacy_anomalies(legacy: DataFrame) -> DataFrame:
         pick("attack_pattern", "likely_attack").cast("string").alias("attack_pattern"),
         pick("response_action", "recommended_action").cast("string").alias("response_action"),
         F.col("detected_at"))
+
+
+# The legacy upgrade stated in DuckDB SQL over the raw ``legacy_anomalies``
+# table, used by the tests as an independent statement of the expected rows.
+UPGRADED_ANOMALIES_SQL = """
+SELECT id, event_id, method, score, rule_name, severity,
+       explanation AS summary, CAST(NULL AS VARCHAR) AS risk_level,
+       likely_attack AS attack_pattern, recommended_action AS response_action, detected_at
+FROM legacy_anomalies
+"""
