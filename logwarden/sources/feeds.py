@@ -24,7 +24,10 @@ def read_auth_text(spark: SparkSession, paths, id_column: str = "line_id") -> Da
 
     Bad bytes are replaced, as a syslog collector would. The line id is a hash of
     the file name, the text and the occurrence number among identical lines of
-    that file, so identical repeated lines stay distinct and reruns are stable.
+    that file, so identical repeated lines stay distinct and reruns give the same
+    set of ids. Occurrences are numbered per input split first and offset by the
+    counts of the earlier splits, so a line repeated millions of times is
+    numbered across many tasks instead of one.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
@@ -32,11 +35,20 @@ def read_auth_text(spark: SparkSession, paths, id_column: str = "line_id") -> Da
     configure(spark)
     raw = (spark.read.option("wholetext", "false").text(paths)
            .select(F.input_file_name().alias("host_file"),
-                   F.make_valid_utf8(F.col("value").cast("binary")).alias("line")))
-    occurrence = Window.partitionBy("host_file", "line").orderBy(F.lit(1))
-    return (raw.withColumn("n", F.row_number().over(occurrence))
-            .select(F.xxhash64("host_file", "line", "n").alias(id_column), "host_file",
-                    F.current_timestamp().alias("received_at"), "line"))
+                   F.make_valid_utf8(F.col("value").cast("binary")).alias("line"),
+                   F.spark_partition_id().alias("_split"),
+                   F.monotonically_increasing_id().alias("_pos")))
+    per_split = raw.groupBy("host_file", "line", "_split").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy("host_file", "line").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_split.select("host_file", "line", "_split",
+                               F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("host_file", "line", "_split").orderBy("_pos")
+    numbered = (raw.withColumn("_k", F.row_number().over(within))
+                .join(offsets, ["host_file", "line", "_split"]))
+    return numbered.select(
+        F.xxhash64("host_file", "line", F.col("_k") + F.col("_off")).alias(id_column), "host_file",
+        F.current_timestamp().alias("received_at"), "line")
 
 
 def read_flow_csv(spark: SparkSession, path) -> DataFrame:
