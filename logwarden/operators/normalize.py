@@ -34,8 +34,8 @@ def auth_features(classified: DataFrame, threshold: int = 5,
     # The rolling windows read the classified lines in several branches; keep one
     # parsed copy (recomputed from lineage if an executor is lost).
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    df = (classified.withColumn("is_failure", kind.isin(TX.FAILURE_KINDS))
-          .withColumn("is_privilege_op", kind.isin(TX.PRIVILEGE_KINDS)))
+    df = classified.withColumns({"is_failure": kind.isin(TX.FAILURE_KINDS),
+                                 "is_privilege_op": kind.isin(TX.PRIVILEGE_KINDS)})
     df = rolling.with_rolling_failures(df, "ip", "timestamp", "line_id", F.col("is_failure"))
     df = df.withColumn("brute_force_flag", F.col("failed_last_5min") >= threshold)
     return rolling.with_success_after_fail(
@@ -187,14 +187,16 @@ def unify(frames: list[DataFrame], spark: SparkSession | None = None) -> DataFra
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return (out.withColumn("severity", F.least(F.greatest(F.col("severity"), F.lit(1)),
-                                                F.lit(5)).cast("int"))
-            .withColumn("failed_last_5min", F.coalesce(F.col("failed_last_5min"),
-                                                       F.lit(0)).cast("bigint"))
-            .withColumn("bytes_total", F.coalesce(F.col("bytes_total"), F.lit(0)).cast("bigint"))
-            .withColumn("duration_sec", F.coalesce(F.col("duration_sec"), F.lit(0.0)))
-            .withColumn("is_anomaly_hint", F.coalesce(F.col("is_anomaly_hint"), F.lit(False)))
-            .select(*schemas.UNIFIED_COLUMNS))
+    fixed = {
+        "severity": F.least(F.greatest(F.col("severity"), F.lit(1)), F.lit(5)).cast("int"),
+        "failed_last_5min": F.coalesce(F.col("failed_last_5min"), F.lit(0)).cast("bigint"),
+        "bytes_total": F.coalesce(F.col("bytes_total"), F.lit(0)).cast("bigint"),
+        "duration_sec": F.coalesce(F.col("duration_sec"), F.lit(0.0)),
+        "is_anomaly_hint": F.coalesce(F.col("is_anomaly_hint"), F.lit(False)),
+    }
+    # One projection instead of a chain of withColumn calls: each call would
+    # re-analyse the whole (large) plan on the driver.
+    return out.select(*[fixed.get(c, F.col(c)).alias(c) for c in schemas.UNIFIED_COLUMNS])
 
 
 # The Windows normalisation stated in DuckDB SQL over the raw ``win_events``

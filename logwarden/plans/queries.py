@@ -204,6 +204,10 @@ def auth_failures_by_ip(spark: SparkSession, d: str) -> DataFrame:
     return reports.auth_failures_by_ip(_events(spark, d))
 
 
+def password_spray_candidates(spark: SparkSession, d: str) -> DataFrame:
+    return reports.password_spray_candidates(_events(spark, d))
+
+
 def approx_distinct_ips_per_day(spark: SparkSession, d: str) -> DataFrame:
     return reports.approx_distinct_ips_per_day(_events(spark, d))
 
