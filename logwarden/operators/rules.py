@@ -82,7 +82,7 @@ def active_builtin_rules(rules: DataFrame | None) -> list[tuple[int, str, int]]:
     if rules is None:
         return [(i + 1, n, s) for i, (n, s, _, _) in enumerate(BUILTIN_RULES)]
     rows = (rules.filter((F.col("active") == 1) & F.col("name").isin(BUILTIN_NAMES))
-            .select("priority", "name", "severity").limit(10_000).collect())
+            .select("priority", "name", "severity").collect())
     return sorted((r["priority"], r["name"], r["severity"]) for r in rows)
 
 
@@ -140,7 +140,7 @@ def run_custom_rules(spark: SparkSession, events: DataFrame, rules: DataFrame,
     """
     events.createOrReplaceTempView(view)
     catalogue = (rules.filter(F.col("active") == 1)
-                 .select("priority", "name", "severity", "query").limit(10_000).collect())
+                 .select("priority", "name", "severity", "query").collect())
     failures: list[tuple[str, str]] = []
     parts: list[str] = []
     for row in sorted(catalogue, key=lambda r: (r["priority"], r["name"])):
