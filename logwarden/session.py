@@ -17,6 +17,10 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parsing is CPU-heavy per byte: do not merge small shuffle outputs below
+    # 64 KB per partition, so small inputs still spread over all cores. Large
+    # inputs have far bigger partitions and are unaffected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
