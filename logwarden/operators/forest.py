@@ -160,6 +160,10 @@ def _sample_pool(features: DataFrame, n_trees: int, psi: int, n: int, seed: int)
     ranked = (features.withColumn("_h", F.xxhash64(F.col("id"), F.lit(seed)))
               .orderBy("_h", "id").limit(pool_size)
               .withColumn("_r", F.row_number().over(Window.orderBy("_h", "id")) - 1))
+    if pool_size == n_trees * psi:
+        # Full pool: tree t owns ranks t * psi .. (t + 1) * psi - 1.
+        return ranked.withColumn("tree_id", F.floor(F.col("_r") / psi).cast("int")) \
+            .drop("_h", "_r")
     trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)),
                      lambda t: F.pmod(F.col("_r") - t * psi, F.lit(pool_size)) < psi)
     return ranked.withColumn("tree_id", F.explode(trees)).drop("_h", "_r")
@@ -222,17 +226,20 @@ def score_events(spark: SparkSession, standardized: DataFrame, forest: Forest,
 
 # ---------------------------------------------------------------- thresholds
 def kth_smallest(df: DataFrame, col: str, ks: list[int], n: int, buckets: int = 4096,
-                 max_collect: int = 200_000) -> dict[int, float]:
+                 max_collect: int = 200_000, bounds: tuple[float, float] | None = None
+                 ) -> dict[int, float]:
     """Exact k-th smallest values (0-based ranks) without sorting all rows.
 
     Histogram narrowing: each pass counts rows per value bucket inside the
     current range (a tiny grouped result), keeps the bucket holding rank k, and
     stops when that bucket is small enough to bring back or holds one value.
     """
-    stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    if bounds is None:
+        stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+        bounds = (float(stats["lo"]), float(stats["hi"]))
     result = {}
     for k in ks:
-        lo, hi, below = float(stats["lo"]), float(stats["hi"]), 0
+        lo, hi, below = bounds[0], bounds[1], 0
         while True:
             rng = df.filter((F.col(col) >= lo) & (F.col(col) <= hi))
             if lo == hi:
@@ -259,17 +266,25 @@ def kth_smallest(df: DataFrame, col: str, ks: list[int], n: int, buckets: int =
 
 
 def exact_quantile(df: DataFrame, col: str, q: float) -> float:
-    """The q quantile, interpolated linearly at position q * (n - 1) (as ``percentile``)."""
-    n = df.count()
+    """The q quantile, interpolated linearly at position q * (n - 1) (as ``percentile``).
+
+    Count and range come from one pass; the next value after the k-th (for the
+    interpolation) from one more: equal to it when ties reach past rank k,
+    otherwise the smallest larger value.
+    """
+    stats = df.agg(F.count(col).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    n = int(stats["n"])
     if n == 0:
         return float("nan")
     pos = q * (n - 1)
     k = int(math.floor(pos))
-    ks = [k] if pos == k or k + 1 >= n else [k, k + 1]
-    values = kth_smallest(df, col, ks, n)
-    if len(ks) == 1:
-        return values[k]
-    return values[k] + (values[k + 1] - values[k]) * (pos - k)
+    low = kth_smallest(df, col, [k], n, bounds=(float(stats["lo"]), float(stats["hi"])))[k]
+    if pos == k or k + 1 >= n:
+        return low
+    nxt = df.agg(F.count_if(F.col(col) <= F.lit(low)).alias("upto"),
+                 F.min(F.when(F.col(col) > F.lit(low), F.col(col))).alias("above")).first()
+    high = low if nxt["upto"] > k + 1 else float(nxt["above"])
+    return low + (high - low) * (pos - k)
 
 
 def contamination_flag(scored: DataFrame, score_col: str = "score", contamination: float = 0.05,
