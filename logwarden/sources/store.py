@@ -81,11 +81,24 @@ def append_events(store: Store, unified: DataFrame, load_time: dt.datetime | Non
     load_time = load_time or now_utc()
     new = (unified.withColumn("inserted_at", F.lit(load_time).cast("timestamp"))
            .withColumn("event_date", F.to_date("timestamp")))
-    stored = store.events().select("id", "source", "event_date")
+    stored = store.events()
+    if path_exists(store.spark, store.path("events")):
+        # Read only the stored days the new events fall on (partition pruning):
+        # a daily load reads a day or two of history, not all of it. The new
+        # events are kept so finding their days does not compute them twice.
+        new = new.persist()
+        days = [r[0] for r in new.select("event_date").distinct().collect()]
+        keep = F.col("event_date").isin([d for d in days if d is not None])
+        if any(d is None for d in days):
+            keep = keep | F.col("event_date").isNull()
+        stored = stored.filter(keep)
+    stored = stored.select("id", "source", "event_date")
     fresh = new.join(stored, (new.id == stored.id) & (new.source == stored.source)
                      & new.event_date.eqNullSafe(stored.event_date), "left_anti")
-    return _append(fresh.select(*[f.name for f in schemas.STORED_EVENTS.fields]),
-                   store.path("events"), ["event_date", "source"])
+    appended = _append(fresh.select(*[f.name for f in schemas.STORED_EVENTS.fields]),
+                       store.path("events"), ["event_date", "source"])
+    new.unpersist()
+    return appended
 
 
 def events_loaded_at(store: Store, load_time: dt.datetime) -> DataFrame:
