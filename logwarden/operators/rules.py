@@ -44,6 +44,12 @@ BUILTIN_RULES = [
 BUILTIN_NAMES = [r[0] for r in BUILTIN_RULES]
 
 
+def registered_rules_sql() -> str:
+    """Registering the built-in rules, stated in DuckDB SQL over ``detection_rules``."""
+    from ..sources.store import registered_rules_sql as statement
+    return statement([(n, s, d, q) for n, s, d, q in BUILTIN_RULES])
+
+
 def rule_predicates() -> dict[str, Column]:
     """Row predicates of the six built-in rules that need no aggregate."""
     et = F.col("event_type")

@@ -195,3 +195,27 @@ SELECT id, event_id, method, score, rule_name, severity,
        likely_attack AS attack_pattern, recommended_action AS response_action, detected_at
 FROM legacy_anomalies
 """
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def registered_rules_sql(defaults: list[tuple[str, int, str, str]]) -> str:
+    """``register_rules`` stated in DuckDB SQL over the raw ``detection_rules`` table."""
+    values = ",\n    ".join(
+        f"({i}, {_sql_text(n)}, {s}, {_sql_text(d)}, {_sql_text(q)})"
+        for i, (n, s, d, q) in enumerate(defaults))
+    return f"""
+WITH builtin(ord, name, severity, description, query) AS (VALUES
+    {values}),
+missing AS (
+  SELECT * FROM builtin WHERE name NOT IN (SELECT name FROM detection_rules)
+)
+SELECT priority, name, description, query, severity, active, created_at FROM detection_rules
+UNION ALL
+SELECT CAST((SELECT coalesce(max(priority), 0) FROM detection_rules)
+            + row_number() OVER (ORDER BY ord) AS INTEGER),
+       name, description, query, CAST(severity AS INTEGER), 1, CAST(now() AS TIMESTAMP)
+FROM missing
+"""

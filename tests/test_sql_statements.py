@@ -4,17 +4,26 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 
 import duckdb
 import pytest
 
-from logwarden.operators import normalize
+from logwarden.operators import normalize, rules
 from logwarden.sources import store
 from logwarden.sources.feeds import read_table
 
+def _fresh_folder() -> str:
+    return tempfile.mkdtemp(prefix="rules-")
+
+
 CASES = [
     ("win_events", normalize.WINDOWS_EVENTS_SQL,
      lambda spark, d: normalize.normalize_windows(read_table(spark, d, "win_events"))),
+    ("detection_rules", rules.registered_rules_sql(),
+     lambda spark, d: store.register_rules(
+         store.Store(spark, _fresh_folder()), read_table(spark, d, "detection_rules"),
+         [(n, s, q_desc, q) for n, s, q_desc, q in rules.BUILTIN_RULES])),
     ("legacy_anomalies", store.UPGRADED_ANOMALIES_SQL,
      lambda spark, d: store.upgrade_legacy_anomalies(read_table(spark, d, "legacy_anomalies"))),
 ]
@@ -45,3 +54,18 @@ def test_query_matches_sql(spark, data_root, folder, table, sql, query):
     got = sorted((tuple(_norm(r[c]) for c in names) for r in got_df.collect()), key=_key)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_missing_builtin_rules_are_added_with_next_priorities(spark, data_root, tmp_path):
+    d = f"{data_root}/sf0.01"
+    catalogue = read_table(spark, d, "detection_rules").filter(
+        "name NOT IN ('rule_c2_beacon', 'rule_audit_log_cleared')")
+    out = store.register_rules(store.Store(spark, str(tmp_path / "s")), catalogue,
+                               [(n, s, x, q) for n, s, x, q in rules.BUILTIN_RULES])
+    con = duckdb.connect()
+    con.register("detection_rules", catalogue.toPandas())
+    want = {r[1]: r[:6] for r in con.execute(rules.registered_rules_sql()).fetchall()}
+    got = {r["name"]: tuple(r)[:6] for r in out.collect()}
+    assert got == want
+    assert (got["rule_audit_log_cleared"][0], got["rule_c2_beacon"][0]) == (13, 14)
+    assert got["rule_c2_beacon"][5] == 1
