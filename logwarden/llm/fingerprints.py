@@ -42,10 +42,15 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of consecutive texts: text ``k`` has those from ``first[k]`` to ``first[k + 1]``."""
+    """Words of consecutive texts: text ``k`` has those from ``first[k]`` to ``first[k + 1]``.
+
+    ``begins`` and ``ends`` are the words' places among the bytes of all the texts.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
 
 
 def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -64,7 +69,8 @@ def words(data: np.ndarray, offsets: np.ndarray, of_words: np.ndarray = SPACED)
     """Fingerprints of the words of each text, with A-Z as a-z."""
     n = len(data)
     if not n:
-        return Words(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64))
+        none = np.empty(0, np.int64)
+        return Words(none.view(np.uint64), np.zeros(len(offsets), np.int64), none, none)
     low = LOWER[data]
     inside = of_words[low]
     cut = np.zeros(n + 1, bool)
@@ -74,7 +80,7 @@ def words(data: np.ndarray, offsets: np.ndarray, of_words: np.ndarray = SPACED)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((low.astype(np.uint64) + np.uint64(1)) * powers(BASE, n), out=sums[1:])
     hashes = mixed((sums[ends] - sums[begins]) * powers(INVERSE, n)[begins])
-    return Words(hashes, np.searchsorted(begins, offsets))
+    return Words(hashes, np.searchsorted(begins, offsets), begins, ends)
 
 
 def windows(found: Words, length: int) -> tuple[np.ndarray, np.ndarray]:

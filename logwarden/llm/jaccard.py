@@ -121,7 +121,8 @@ def similar_sets(docs: DataFrame, signed: DataFrame) -> DataFrame:
     nearest = members.join(centres, "band").groupBy("set_id").agg(F.max("centre").alias("centre"))
 
     wanted = signed.join(central.select("set_id"), "set_id", "left_semi").groupBy("set_id").agg(F.min("key").alias("key"))
-    found = docs.join(wanted.select(F.col("key").alias("_wanted")).distinct(), F.col("key").eqNullSafe(F.col("_wanted")), "left_semi")
+    wanted = store(wanted.select(F.col("key").alias("wanted")).distinct(), "wanted-keys")
+    found = docs.join(wanted, docs["key"].eqNullSafe(wanted["wanted"]), "left_semi")
     sets = store(shingle_sets(found).dropDuplicates(["set_id"]), "shingle-sets")
 
     stars = store(_checked(nearest.select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).where("a <> b"),
@@ -214,3 +215,12 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     named = store(sets.join(first, "component").select(F.col("set_id").alias("of"), "component_id"), "similar-sets")
     return keys.join(named, keys["set_id"] == named["of"], "left").select(
         F.col("key").alias("doc_id"), "n_shingles", F.coalesce("component_id", "key").alias("component_id"), "set_id")
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` without those whose group has an earlier row; all texts without words stay."""
+    rows = store(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("nth"), "text"),
+                 "numbered-documents")
+    found = similar_documents(rows, "nth")
+    later = store(found.where("doc_id <> component_id").select(F.col("doc_id").alias("nth")), "later-copies")
+    return rows.join(later, "nth", "left_anti").select("row.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm import mixing, quality, sharding
+from logwarden.llm import decontaminate, jaccard, mixing, quality, sharding
 from logwarden.llm.tables import store, word_count
 
 
@@ -40,3 +40,18 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_by_bytes(rows, F.col("size")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and a digest of the items found."""
+    marked = decontaminate.mark_passages(table(spark, folder, "documents").select("doc_id", "text"),
+                                         table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return marked.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"), "spans")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by near-equal shingle sets."""
+    return jaccard.similar_documents(table(spark, folder, "documents"))
