@@ -15,7 +15,7 @@ from logwarden.llm.tables import store, word_count
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    measured = store(quality.measure(docs), "measured-documents")
+    measured = quality.measure(docs)  # measured again for the verdict: cheaper than a second copy of all texts
     return quality.judge(measured, quality.limits(measured)).where("kept").select(*docs.columns)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from logwarden.llm import fingerprints as fp
 from logwarden.llm.components import components
-from logwarden.llm.tables import store
+from logwarden.llm.tables import store, with_place
 
 BANDS, ROWS = 30, 4
 SHINGLE = 5
@@ -219,8 +219,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose group has an earlier row; all texts without words stay."""
-    rows = store(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("nth"), "text"),
-                 "numbered-documents")
-    found = similar_documents(rows, "nth")
-    later = store(found.where("doc_id <> component_id").select(F.col("doc_id").alias("nth")), "later-copies")
-    return rows.join(later, "nth", "left_anti").select("row.*")
+    rows = with_place(docs)
+    found = similar_documents(rows.select("place", "row.text"), "place")
+    later = store(found.where("doc_id <> component_id").select(F.col("doc_id").alias("place")), "later-copies")
+    return rows.join(later, "place", "left_anti").select("row.*")

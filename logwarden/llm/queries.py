@@ -34,12 +34,10 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document, in 16 contiguous shards of near-equal bytes."""
-    rows = table(spark, folder, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return sharding.shard_by_bytes(rows, F.col("size")).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
+    return sharding.shard_by_bytes(table(spark, folder, "documents"), size).select(
+        "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Cut a corpus into contiguous shards of equal bytes.
 
-Rows keep their stored order. Each input split gets running sums of its own
-bytes and rows; prefix sums over the totals of the splits, a table with one
-small row per split, then give every row its global byte position. Shard ``k``
-holds the rows whose middle byte falls into the ``k``-th equal part of all bytes.
+Rows keep their stored order: by file, then by row in the file. The files are cut
+into runs of rows, and prefix sums over the runs' total bytes tell in which run each
+shard begins. Only those few runs are looked into row by row. As a row's number
+follows from its file and its place there, the texts themselves are
+neither sorted nor shuffled: a last pass numbers the rows and reads off their shards.
 """
 
 from __future__ import annotations
@@ -11,39 +12,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwarden.llm.tables import store
+from logwarden.llm.tables import store, with_place
+
+RUN_ROWS = 1 << 16
 
 
 def shard_by_bytes(docs: DataFrame, size: Column, shards: int = 16) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (place in the shard, from 0).
 
-    ``size`` is a row's size in bytes; null counts as 0. Columns named ``shard``
-    or ``slot`` are replaced. Equal rows are placed one by one, so any number of
-    copies spreads over the shards. A shard's bytes differ from the equal part by
-    less than its longest rows. No rows give no rows.
+    ``size`` is a row's size in bytes as an expression over column names; null counts as 0. A shard
+    begins with the first row that starts at or beyond its equal part of all bytes, so
+    its bytes differ from that part by less than its longest row. Columns named
+    ``shard`` or ``slot`` are replaced. Equal rows are placed one by one, so any number
+    of copies spreads over the shards. No rows give no rows.
     """
-    rows = docs.select(
-        F.struct(*[docs[c] for c in docs.columns if c.lower() not in ("shard", "slot")]).alias("row"),
-        F.coalesce(size.cast("long"), F.lit(0).cast("long")).alias("size"),
-        F.spark_partition_id().alias("split"), F.monotonically_increasing_id().alias("at"))
-    order = Window.partitionBy("split").orderBy("at")
-    running = store(rows.select(
-        "row", "size", "split", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
-        F.row_number().over(order).cast("long").alias("nth")), "shard-rows")
-
-    before = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = running.groupBy("split").agg(F.max("upto").alias("bytes"), F.max("nth").alias("rows"))
+    placed = with_place(docs)
+    sizes = store(placed.select("place", "row.*").select(
+        "place.file", "place.nth", F.coalesce(size.cast("long"), F.lit(0).cast("long")).alias("bytes")), "row-bytes")
+    if not sizes.groupBy("file").agg(F.count("*").alias("n"), F.max("nth").alias("last")).where("n <= last").isEmpty():
+        return shard_by_bytes(store(docs, "filtered-rows"), size, shards)  # some rows of the files aren't asked for
+
+    run = F.floor(F.col("nth") / RUN_ROWS).alias("run")
+    before = Window.orderBy("file", "run").rowsBetween(Window.unboundedPreceding, -1)
     zero = F.lit(0).cast("long")
-    starts = store(splits.select(
-        "split", F.coalesce(F.sum("bytes").over(before), zero).alias("bytes_before"),
-        F.coalesce(F.sum("rows").over(before), zero).alias("rows_before"),
-        F.sum("bytes").over(Window.partitionBy()).alias("total")), "shard-starts")
-
-    # Twice the row's middle byte, so that whole numbers suffice.
-    middle = 2 * (F.col("bytes_before") + F.col("upto")) - F.col("size")
-    placed = running.join(starts, "split").select(
-        "row", (F.col("rows_before") + F.col("nth")).alias("nth"),
-        F.when(F.col("total") > 0, F.least(F.lit(shards - 1), F.floor(middle * shards / (2 * F.col("total")))))
-        .otherwise(0).cast("int").alias("shard"))
-    firsts = store(placed.groupBy("shard").agg(F.min("nth").alias("first")), "shard-firsts")
-    return placed.join(firsts, "shard").select("row.*", "shard", (F.col("nth") - F.col("first")).alias("slot"))
+    runs = store(sizes.groupBy("file", run).agg(F.sum("bytes").alias("in_run"), F.count("*").alias("rows")).select(
+        "file", "run", "in_run", F.coalesce(F.sum("in_run").over(before), zero).alias("at"),
+        F.coalesce(F.sum("rows").over(before), zero).alias("start")), "runs")
+    total = max(runs.agg(F.sum("in_run")).first()[0] or 0, 1)
+
+    def shard_at(at: Column) -> Column:
+        return F.least(F.lit(shards - 1), F.floor(at * shards / F.lit(total))).cast("int")
+
+    # A shard's first row is the first of its run, or lies in a run that reaches into a further shard.
+    open_runs = runs.where(shard_at(F.col("at")) < shard_at(F.col("at") + F.col("in_run")))
+    in_run = Window.partitionBy("file", "run").orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
+    looked_into = sizes.withColumn("run", run).join(open_runs, ["file", "run"]).select(
+        shard_at(F.col("at") + F.coalesce(F.sum("bytes").over(in_run), zero)).alias("shard"),
+        (F.col("start") + F.col("nth") - F.col("run") * RUN_ROWS).alias("nth"))
+    firsts = looked_into.union(runs.select(shard_at(F.col("at")), "start")).groupBy("shard").agg(F.min("nth")).collect()
+
+    files = store(runs.where("run = 0").select("file", "start"), "file-starts")
+    numbered = placed.join(files, placed["place.file"] == files["file"]).select(
+        "row", (F.col("start") + F.col("place.nth")).alias("nth"))
+    shard, slot = F.lit(0), F.col("nth")
+    for number, first in sorted(firsts):
+        shard = F.when(F.col("nth") >= first, number).otherwise(shard)
+        slot = F.when(F.col("nth") >= first, F.col("nth") - first).otherwise(slot)
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return numbered.select(*kept, shard.cast("int").alias("shard"), slot.alias("slot"))

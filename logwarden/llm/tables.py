@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +31,19 @@ def let(value: Column, body) -> Column:
 def word_count(text: str | Column) -> Column:
     """Words in a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def with_place(df: DataFrame) -> DataFrame:
+    """``row``, a struct of all columns, and its ``place``: the file it is stored in and its number there.
+
+    The place names a row for good, however often the table is read. Tables that don't come
+    straight from Parquet files are stored first.
+    """
+    def placed(stored: DataFrame) -> DataFrame:
+        return stored.select(F.struct(*[stored[c] for c in stored.columns]).alias("row"), F.struct(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("nth")).alias("place"))
+
+    try:
+        return placed(df)
+    except AnalysisException:
+        return placed(store(df, "placed-rows"))
