@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm import decontaminate, jaccard, mixing, quality, sharding
+from logwarden.llm import decontaminate, jaccard, mixing, quality, sharding, tokenfile
 from logwarden.llm.tables import store, word_count
+from logwarden.session import new_run_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +56,15 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by near-equal shingle sets."""
     return jaccard.similar_documents(table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's tokens, read back from the compressed token files.
+
+    ``tokenizer`` is a tokenizer's JSON file; the default is ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
+    """
+    with open(tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as f:
+        definition = f.read()
+    path = new_run_dir(spark, "tokens")
+    tokenfile.write_tokens(table(spark, folder, "documents"), path, definition)
+    return tokenfile.read_token_index(spark.read.parquet(path))
