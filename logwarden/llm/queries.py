@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm import decontaminate, jaccard, mixing, quality, sharding, tokenfile
+from logwarden.llm import decontaminate, jaccard, licenses, linechunks, mixing, quality, sharding, tokenfile
 from logwarden.llm.tables import store, word_count
 from logwarden.session import new_run_dir
 
@@ -68,3 +68,14 @@ def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None)
     path = new_run_dir(spark, "tokens")
     tokenfile.write_tokens(table(spark, folder, "documents"), path, definition)
     return tokenfile.read_token_index(spark.read.parquet(path))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the runs of lines that an earlier document or line has already."""
+    return linechunks.drop_repeated_lines(table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of the license notices that each document holds."""
+    return licenses.find_licenses(table(spark, folder, "documents"), licenses.notices(spark)).select(
+        "doc_id", "licenses", (F.size("licenses") > 0).alias("licensed"))
