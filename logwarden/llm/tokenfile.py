@@ -37,20 +37,39 @@ class PieceTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.mark, self.mark_text = next(((k, t.content) for k, t in special.items() if t.special), (None, ""))
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         pieces = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        new = list(set().union(*pieces) - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            part = new[at: at + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<u2").tobytes()
+        new = set().union(*pieces) - self.known.keys()
+        alone = {p for p in new if self.mark is None or self.mark_text in p}
+        for piece in alone:
+            self.known[piece] = self._ids([piece])[0].tobytes()
+        rest = list(new - alone)
+        # Many pieces go in one text, with a special token between them: that saves most of the time.
+        for at in range(0, len(rest), 100_000):
+            parts = [rest[k: k + 1000] for k in range(at, min(at + 100_000, len(rest)), 1000)]
+            for part, ids in zip(parts, self._ids([self.mark_text.join(p) for p in parts])):
+                ends = np.r_[np.flatnonzero(ids == self.mark), len(ids)].tolist()
+                start = 0
+                for piece, end_of_piece in zip(part, ends):
+                    self.known[piece] = ids[start:end_of_piece].tobytes()
+                    start = end_of_piece + 1
         last = struct.pack("<H", end)
         return [b"".join(map(self.known.__getitem__, p)) + last for p in pieces]
 
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u2") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+#: Tokenizers of this Python worker, which keep what they have learned from task to task.
+_tokenizers: dict[str, PieceTokenizer] = {}
+
+
 def write_blocks(ids: np.ndarray) -> list[bytes]:
     """Blocks of ``BLOCK`` ids, the last one filled up with zeros that its header doesn't count."""
     full = np.zeros((-(-len(ids) // BLOCK), BLOCK), np.uint16)
@@ -81,7 +100,8 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end: int = 2) -> N
     sent = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, file, nth = PieceTokenizer(sent.value), TaskContext.get().partitionId(), 0
+        tokenizer = _tokenizers.get(sent.value) or _tokenizers.setdefault(sent.value, PieceTokenizer(sent.value))
+        file, nth = TaskContext.get().partitionId(), 0
         keys, held, size = [], [], 0
 
         def segment() -> pa.RecordBatch:
