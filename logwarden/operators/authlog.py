@@ -5,115 +5,208 @@ message; ``classify_auth_events`` assigns one of 22 message kinds (first match i
 a fixed order wins) and extracts that kind's fields. Both are projections and
 filters over the input, so they run in one pipelined stage per partition.
 
-The patterns run with Java's UNIX_LINES and UNICODE_CHARACTER_CLASS flags so
-``.``, ``\\w``, ``\\s`` and ``\\d`` behave as in Python regular expressions.
+Messages are read word by word. A fixed opening phrase tells what a message is about; what
+follows is split into words, and the places of the words tell the fields. Most SSH messages end in the
+same peer (``from`` an address, ``port`` and a number), and all PAM messages begin
+with their service and stage, so those parts have one reader each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scalars import blank_to_null, strip
 
-FLAGS = "(?dU)"
-
-# Month Day HH:MM:SS host process[pid]: message  (pid optional, day may be space padded)
-HEADER = (r"^([A-Za-z]+)\s+(\s?\d{1,2})\s+(\d{2}:\d{2}:\d{2})\s+(\S+)\s+"
-          r"([\w\-.@]+)(?:\[(\d+)\])?:\s+(.+)$")
-
-IP = r"([\d.]+)"
-PAM_USER = r"\buser=(\S+)"
-PAM_RUSER = r"\bruser=(\S+)"
-PAM_RHOST = r"\brhost=([\d.]+)"
-
-# (kind, process gate or None, message shape, {field: group or (pattern, group)})
-# in priority order: the first kind whose gate holds and whose shape occurs wins.
-KINDS = [
-    ("ssh_accepted", "sshd",
-     r"Accepted\s+(password|publickey|keyboard-interactive|gssapi\S*)\s+for\s+(\S+)\s+from\s+"
-     + IP + r"\s+port\s+(\d+)",
-     {"method": 1, "user": 2, "ip": 3, "port": 4}),
-    ("ssh_failed_password", "sshd",
-     r"Failed password for (?:invalid user )?(\S+)\s+from\s+" + IP + r"\s+port\s+(\d+)",
-     {"user": 1, "ip": 2, "port": 3}),
-    ("ssh_invalid_user", "sshd",
-     r"Invalid user\s+(\S+)\s+from\s+" + IP + r"(?:\s+port\s+(\d+))?",
-     {"user": 1, "ip": 2, "port": 3}),
-    ("ssh_max_attempts", "sshd",
-     r"maximum authentication attempts exceeded(?:\s+for\s+(?:invalid user\s+)?(\S+))?\s+from\s+"
-     + IP + r"\s+port\s+(\d+)",
-     {"user": 1, "ip": 2, "port": 3}),
-    ("ssh_not_allowed", "sshd",
-     r"User\s+(\S+)\s+from\s+" + IP + r"\s+not allowed(?:\s+because\s+(.+))?",
-     {"user": 1, "ip": 2, "reason": 3}),
-    ("ssh_disconnected", "sshd",
-     r"(?:Disconnected from|Connection closed by)(?:\s+invalid user\s+(\S+))?\s+" + IP
-     + r"\s+port\s+(\d+)(?:\s+\[([^\]]+)\])?",
-     {"user": 1, "ip": 2, "port": 3, "reason": 4}),
-    ("ssh_recv_disconnect", "sshd",
-     r"Received disconnect from\s+" + IP + r"\s+port\s+(\d+)(?::\s*(\d+):\s*(.+))?",
-     {"ip": 1, "port": 2, "code": 3, "reason": 4}),
-    ("ssh_session", "sshd",
-     r"pam_unix\(sshd:session\):\s+session\s+(opened|closed)\s+for\s+user\s+(\S+)",
-     {"action": 1, "user": 2}),
-    ("sudo_command", "sudo",
-     r"(\S+)\s*:(?:.*?TTY=(\S+))?(?:.*?PWD=(\S+))?(?:.*?USER=(\S+))?(?:.*?COMMAND=(.+))?$",
-     {"user": 1, "tty": 2, "pwd": 3, "target_user": 4, "command": 5}),
-    ("sudo_auth_failure", "sudo",
-     r"pam_unix\(sudo:auth\):\s+authentication failure",
-     {"user": (PAM_USER, 1), "ruser": (PAM_RUSER, 1)}),
-    ("sudo_session", "sudo",
-     r"pam_unix\(sudo:session\):\s+session\s+(opened|closed)\s+for\s+user\s+(\S+)"
-     r"(?:\s+by\s+(\S+))?",
-     {"action": 1, "target_user": 2, "user": 3}),
-    ("su_success", None, r"Successful su for\s+(\S+)\s+by\s+(\S+)",
-     {"target_user": 1, "user": 2}),
-    ("su_failed", None, r"FAILED su for\s+(\S+)\s+by\s+(\S+)",
-     {"target_user": 1, "user": 2}),
-    ("pam_auth_failure", None, r"pam_unix\(([^:]+):auth\):\s+authentication failure",
-     {"service": 1, "user": (PAM_USER, 1), "ip": (PAM_RHOST, 1)}),
-    ("pam_unknown_user", None, r"pam_unix\(([^:]+):auth\):\s+check pass;\s+user unknown",
-     {"service": 1}),
-    ("pam_tally", None,
-     r"pam_tally2?(?:2)?:\s+user\s+(\S+)(?:\s+\(uid=(\d+)\))?\s+tally\s+(\d+)",
-     {"user": 1, "uid": 2, "tally": 3}),
-    ("cron_session", "cron",
-     r"pam_unix\(cron:session\):\s+session\s+(opened|closed)\s+for\s+user\s+(\S+)",
-     {"action": 1, "user": 2}),
-    ("useradd", None, r"new user:\s+name=(\S+?),\s+UID=(\d+),\s+GID=(\d+)",
-     {"user": 1, "uid": 2, "gid": 3}),
-    ("userdel", None, r"(?:delete|remove) user '?(\S+?)'?(?=\s|$)", {"user": 1}),
-    ("usermod", None, r"(?:change|changed) user '?(\S+?)'?(?=\s|$)", {"user": 1}),
-    ("logind_new_session", None, r"New session\s+(\S+)\s+of user\s+(\S+)",
-     {"session_id": 1, "user": 2}),
-    ("logind_removed_session", None, r"Removed session\s+(\S+)", {"session_id": 1}),
-]
+SPACES = r"(?U)\s+"
+
+
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _found(kind: str, condition: Column, **fields: Column) -> Column:
+    """The kind and its fields where the condition holds, else null."""
+    pairs = [x for name, value in fields.items() for x in (F.lit(name), value.cast("string"))]
+    values = F.create_map(*pairs)
+    return F.when(condition, F.struct(F.lit(kind).alias("kind"), values.alias("fields")))
+
+
+def _after(message: Column, phrase: str, body: Callable[[Column, Column], Column]) -> Column:
+    """``body(rest, words)`` of what follows the phrase; null where it doesn't occur."""
+    rest = F.ltrim(F.substr(message, F.locate(phrase, message) + F.lit(len(phrase))))
+    return F.when(message.contains(phrase), _bind(rest, lambda r: _bind(F.split(r, SPACES), lambda w: body(r, w))))
+
+
+def _word(words: Column, at: Column | int) -> Column:
+    return F.coalesce(F.get(words, F.lit(at) if isinstance(at, int) else at), F.lit(""))
+
+
+def _is_address(word: Column) -> Column:
+    """Whether a word is an IPv4 address: digits and dots, nothing else."""
+    return word.rlike(r"\A[0-9.]+\z")
+
+
+def _peer(words: Column, at: Column | int) -> tuple[Column, Column, Column]:
+    """Whether an address stands at a place, the address, and the port if one follows it."""
+    at = F.lit(at) if isinstance(at, int) else at
+    port = F.when(_word(words, at + 1) == "port", F.regexp_extract(_word(words, at + 2), r"\A[0-9]+", 0))
+    address = _word(words, at)
+    return _is_address(address), address, blank_to_null(port)
+
+
+def _user_from(kind: str, words: Column, at: Column, needs_port: bool = True) -> Column:
+    """``<user> from <address>``, with ``port <port>`` or without."""
+    known, ip, port = _peer(words, at + 2)
+    return _found(kind, (_word(words, at + 1) == "from") & known & (port.isNotNull() if needs_port else F.lit(True)),
+                  user=_word(words, at), ip=ip, port=port)
+
+
+def _skip_invalid(words: Column, at: int = 0) -> Column:
+    """Where the user name stands: after ``invalid user``, if those words come before it."""
+    named = (_word(words, at) == "invalid") & (_word(words, at + 1) == "user") & (_word(words, at + 2) != "from")
+    return F.when(named, at + 2).otherwise(at)
+
+
+def _accepted(rest: Column, w: Column) -> Column:
+    method = _word(w, 0)
+    known, ip, port = _peer(w, 4)
+    usual = method.isin("password", "publickey", "keyboard-interactive") | method.startswith("gssapi")
+    return _found("ssh_accepted", usual & (_word(w, 1) == "for") & (_word(w, 3) == "from") & known & port.isNotNull(),
+                  method=method, user=_word(w, 2), ip=ip, port=port)
+
+
+def _too_many_attempts(rest: Column, w: Column) -> Column:
+    known, ip, port = _peer(w, 1)
+    return F.when(_word(w, 0) == "for", _user_from("ssh_max_attempts", w, _skip_invalid(w, 1))).otherwise(
+        _found("ssh_max_attempts", (_word(w, 0) == "from") & known & port.isNotNull(), ip=ip, port=port))
+
+
+def _not_allowed(rest: Column, w: Column) -> Column:
+    refused = (_word(w, 1) == "from") & _is_address(_word(w, 2)) & (_word(w, 3) == "not") & (_word(w, 4) == "allowed")
+    why = F.when(_word(w, 5) == "because", F.regexp_extract(rest, r"\bbecause\s+(.+)", 1))
+    return _found("ssh_not_allowed", refused, user=_word(w, 0), ip=_word(w, 2), reason=why)
+
+
+def _disconnected(rest: Column, w: Column) -> Column:
+    named = (_word(w, 0) == "invalid") & (_word(w, 1) == "user")
+    at = F.when(named, 3).otherwise(0)
+    known, ip, port = _peer(w, at)
+    # The stage in brackets, directly behind the port.
+    stage = F.when(_word(w, at + 3).startswith("["), F.regexp_extract(rest, r"\[([^\]]+)\]", 1))
+    return _found("ssh_disconnected", known & port.isNotNull(), user=F.when(named, _word(w, 2)), ip=ip, port=port, reason=stage)
+
+
+def _received_disconnect(rest: Column, w: Column) -> Column:
+    known, ip, port = _peer(w, 0)
+    said = lambda k: F.regexp_extract(rest, r"port\s+[0-9]+:\s*([0-9]+):\s*(.+)", k)
+    return _found("ssh_recv_disconnect", known & port.isNotNull(), ip=ip, port=port, code=said(1), reason=said(2))
+
+
+def _sudo_command(message: Column) -> Column:
+    """``<user> : <keys>``, where the keys TTY, PWD, USER and COMMAND reach to the end of the line."""
+    user = F.regexp_extract(message, r"(\S+?)\s*:(?=\s|\z)", 1)
+    key = lambda name: F.regexp_extract(F.substring_index(message, "COMMAND=", 1), name + r"=(\S+)", 1)
+    last = F.element_at(F.split(message, SPACES), -1)
+    to_end = message.contains("COMMAND=") | last.rlike(r"\A(TTY|PWD|USER)=.|:\z")
+    return _found("sudo_command", (user != "") & to_end, user=user, tty=key("TTY"), pwd=key("PWD"), target_user=key("USER"),
+                  command=F.when(message.contains("COMMAND="), F.substr(message, F.locate("COMMAND=", message) + F.lit(8))))
+
+
+def _pam(message: Column, process: Column) -> Column:
+    """``pam_unix(<service>:<stage>):`` and a session that opens or closes, or a failed login."""
+    def read(rest: Column, _: Column) -> Column:
+        tag, said = F.substring_index(rest, "):", 1), F.ltrim(F.substr(rest, F.locate("):", rest) + F.lit(2)))
+        service = F.substring_index(tag, ":", 1)
+        login = tag == F.concat(service, F.lit(":auth"))
+        key = lambda name, value=r"\S+": F.regexp_extract(message, rf"\b{name}=({value})(?=\s|\z)", 1)
+        failed = login & said.startswith("authentication failure")
+
+        def session(w: Column) -> Column:
+            opened = (_word(w, 0) == "session") & _word(w, 1).isin("opened", "closed") & (_word(w, 2) == "for") \
+                & (_word(w, 3) == "user") & (_word(w, 4) != "")
+            of = lambda name: opened & process.contains(name) & (tag == f"{name}:session")
+            return F.coalesce(
+                _found("ssh_session", of("sshd"), action=_word(w, 1), user=_word(w, 4)),
+                _found("sudo_session", of("sudo"), action=_word(w, 1), target_user=_word(w, 4),
+                       user=F.when(_word(w, 5) == "by", _word(w, 6))),
+                _found("cron_session", of("cron"), action=_word(w, 1), user=_word(w, 4)))
+
+        return F.coalesce(
+            _bind(F.split(said, SPACES), session),
+            _found("sudo_auth_failure", failed & (service == "sudo") & process.contains("sudo"), user=key("user"), ruser=key("ruser")),
+            _found("pam_auth_failure", failed, service=service, user=key("user"), ruser=key("ruser"), ip=key("rhost", "[0-9.]+")),
+            _found("pam_unknown_user", login & said.rlike(r"\Acheck pass;\s+user unknown"), service=service))
+
+    return _after(message, "pam_unix(", read)
+
+
+def _switched(kind: str) -> Callable[[Column, Column], Column]:
+    return lambda rest, w: _found(kind, (_word(w, 1) == "by") & (_word(w, 2) != ""), target_user=_word(w, 0), user=_word(w, 2))
+
+
+def _tally(rest: Column, w: Column) -> Column:
+    uid = F.regexp_extract(_word(w, 1), r"\A\(uid=([0-9]+)\)\z", 1)
+    at = F.when(uid != "", 2).otherwise(1)
+    count = F.regexp_extract(_word(w, at + 1), r"\A[0-9]+", 0)
+    return _found("pam_tally", (_word(w, at) == "tally") & (count != ""), user=_word(w, 0), uid=uid, tally=count)
+
+
+def _new_user(rest: Column, w: Column) -> Column:
+    number = lambda k, name: F.regexp_extract(_word(w, k), rf"\A{name}=([0-9]+)", 1)
+    return _found("useradd", _word(w, 0).rlike(r"\Aname=.+,\z") & (number(1, "UID") != "") & (number(2, "GID") != ""),
+                  user=F.regexp_replace(F.substr(_word(w, 0), F.lit(6)), r",\z", ""), uid=number(1, "UID"), gid=number(2, "GID"))
+
+
+def _named(kind: str) -> Callable[[Column, Column], Column]:
+    return lambda rest, w: _found(kind, F.btrim(_word(w, 0), F.lit("'")) != "", user=F.btrim(_word(w, 0), F.lit("'")))
+
+
+def _new_session(rest: Column, w: Column) -> Column:
+    full_stop = lambda x: F.regexp_replace(x, r"\.\z", "")
+    return _found("logind_new_session", (_word(w, 1) == "of") & (_word(w, 2) == "user") & (_word(w, 3) != ""),
+                  session_id=full_stop(_word(w, 0)), user=full_stop(_word(w, 3)))
+
+
+def _removed_session(rest: Column, w: Column) -> Column:
+    return _found("logind_removed_session", _word(w, 0) != "", session_id=F.regexp_replace(_word(w, 0), r"\.\z", ""))
+
+
+def _read_message(message: Column, process: Column) -> Column:
+    """Kind and fields of a message; null for unknown ones. ``process`` is in lower case."""
+    after = lambda phrase, body: _after(message, phrase, body)
+    ssh = F.coalesce(
+        after("Accepted ", _accepted),
+        after("Failed password for ", lambda r, w: _user_from("ssh_failed_password", w, _skip_invalid(w))),
+        after("Invalid user ", lambda r, w: _user_from("ssh_invalid_user", w, F.lit(0), needs_port=False)),
+        after("maximum authentication attempts exceeded ", _too_many_attempts),
+        after("User ", _not_allowed),
+        after("Disconnected from ", _disconnected), after("Connection closed by ", _disconnected),
+        after("Received disconnect from ", _received_disconnect))
+    return F.coalesce(
+        F.when(process.contains("sshd"), ssh),
+        F.when(process.contains("sudo"), _sudo_command(message)),
+        _pam(message, process),
+        after("Successful su for ", _switched("su_success")), after("FAILED su for ", _switched("su_failed")),
+        after("pam_tally: user ", _tally), after("pam_tally2: user ", _tally),
+        after("new user: ", _new_user),
+        after("delete user ", _named("userdel")), after("remove user ", _named("userdel")),
+        after("change user ", _named("usermod")), after("changed user ", _named("usermod")),
+        after("New session ", _new_session), after("Removed session ", _removed_session))
+
 
 FIELDS = ["user", "target_user", "ip", "port", "method", "command", "tty", "pwd", "action",
           "reason", "service", "uid", "gid", "ruser", "tally", "session_id", "code"]
 FIELD_TYPES = {"port": "int", "uid": "bigint", "tally": "bigint"}
-LOGIND_KINDS = ("logind_new_session", "logind_removed_session")
 
 CLASSIFIED_COLUMNS = ["line_id", "timestamp", "host", "process", "kind", "user", "target_user",
                       "ip", "port", "method", "command", "tty", "pwd", "action", "reason",
                       "service", "uid", "gid", "ruser", "tally", "session_id", "code"]
 
 
-SEP = "\u0001"
-
-
-def _groups(text, pattern: str, groups: list[int]):
-    """All wanted groups of the first match, as one array (one regex evaluation).
-
-    The pattern is wrapped as ``^.*?(?:pattern).*$`` so the replacement sees the
-    leftmost match, as a search would; callers check the match separately.
-    """
-    template = SEP.join(f"${g}" if g else "" for g in groups)
-    wrapped = FLAGS + r"^.*?(?:" + pattern + r").*$"
-    return F.split(F.regexp_replace(text, wrapped, template), SEP, -1)
-
-
 def with_stripped_line(lines: DataFrame) -> DataFrame:
     """Distinct delivered lines (copies share ``line_id``) with the stripped text."""
     return (lines.select("line_id", "line").dropDuplicates(["line_id", "line"])
@@ -121,13 +214,15 @@ def with_stripped_line(lines: DataFrame) -> DataFrame:
 
 
 def _header_columns(df: DataFrame, year: int) -> DataFrame:
+    """Add the words before the message as ``_h``, the process tag as ``_tag``, and the ``timestamp``; null for other lines."""
     raw = F.col("raw_line")
-    is_record = (F.length(raw) > 0) & ~raw.startswith("#") & raw.rlike(FLAGS + HEADER)
-    parts = F.when(is_record, _groups(raw, HEADER, [1, 2, 3, 4, 5, 6, 7]))
-    df = df.withColumn("_h", parts)
-    stamp = F.concat_ws(" ", F.lit(str(year)), F.col("_h")[0], F.trim(F.col("_h")[1]),
-                        F.col("_h")[2])
-    return df.withColumn("timestamp", F.try_to_timestamp(stamp, F.lit("yyyy MMM d HH:mm:ss")))
+    # Month, day, time, host, process tag, and the message as it stands.
+    df = df.withColumn("_h", F.when(~raw.startswith("#"), F.split(raw, SPACES, 6)))
+    h = lambda k: F.get("_h", F.lit(k))
+    tag = F.when(h(5).isNotNull() & h(4).rlike(r"(?U)\A[\w.@-]+(\[[0-9]+\])?:\z"), F.rtrim(h(4), F.lit(":")))
+    stamp = F.concat_ws(" ", F.lit(str(year)), h(0), h(1), h(2))
+    return df.withColumn("_tag", tag).withColumn("timestamp", F.when(
+        tag.isNotNull(), F.try_to_timestamp(stamp, F.lit("yyyy MMM d HH:mm:ss"))))
 
 
 def keep_where(df: DataFrame, condition, columns: list) -> DataFrame:
@@ -149,85 +244,33 @@ def parse_syslog_headers(lines: DataFrame, year: int = 2026) -> DataFrame:
     The year is a parameter because syslog lines carry none; times are UTC.
     """
     df = _header_columns(with_stripped_line(lines), year)
-    h = F.col("_h")
     return keep_where(df, F.col("timestamp").isNotNull(), [
         F.col("line_id"), F.col("timestamp"),
-        h[3].alias("host"),
-        h[4].alias("process"),
-        blank_to_null(h[5]).try_cast("bigint").alias("pid"),
-        h[6].alias("message"),
+        F.get("_h", F.lit(3)).alias("host"),
+        F.substring_index("_tag", "[", 1).alias("process"),
+        blank_to_null(F.regexp_extract("_tag", r"\[([0-9]+)\]", 1)).try_cast("bigint").alias("pid"),
+        F.get("_h", F.lit(5)).alias("message"),
         F.col("raw_line"),
     ])
 
 
-def _gate(process_lower, gate):
-    return F.lit(True) if gate is None else process_lower.contains(gate)
-
-
-def kind_expression(message, process):
-    """Ordered CASE: the first kind whose process gate and message shape hold."""
-    process_lower = F.lower(process)
-    expr = None
-    for kind, gate, shape, _ in KINDS:
-        cond = _gate(process_lower, gate) & message.rlike(FLAGS + shape)
-        expr = F.when(cond, kind) if expr is None else expr.when(cond, kind)
-    return expr.otherwise("unknown")
-
-
-# Fields a shape can capture with white space inside (``.+`` or ``[^...]+``).
-_STRIP_FIELDS = {"reason", "command", "service"}
-
-
-def _kind_groups(message, kind):
-    """CASE over the kind: the array of that kind's groups, in FIELDS order."""
-    expr = None
-    for k, _, shape, spec in KINDS:
-        groups = [spec[f] if isinstance(spec.get(f), int) else 0 for f in FIELDS]
-        if not any(groups):
-            continue
-        value = _groups(message, shape, groups)
-        expr = F.when(kind == k, value) if expr is None else expr.when(kind == k, value)
-    return expr
-
-
-def _pam_key(message, kind, pattern):
-    pam = kind.isin("sudo_auth_failure", "pam_auth_failure")
-    return F.when(pam, F.regexp_extract(message, FLAGS + pattern, 1))
-
-
 def classify_auth_events(parsed: DataFrame) -> DataFrame:
     """Assign each parsed line its message kind and extract that kind's fields.
 
-    The kind is computed in one projection; the fields of the matching kind come
-    from one more regex evaluation, split into an array.
+    Absent and empty fields are null, and so are addresses other than IPv4. A user's
+    ``(uid=...)`` suffix is dropped. Messages of no known kind stay as ``unknown``.
     """
-    msg = F.col("message")
-    df = parsed.withColumn("kind", kind_expression(msg, F.col("process")))
-    kind = F.col("kind")
-    df = df.withColumn("_g", _kind_groups(msg, kind))
-    logind = kind.isin(*LOGIND_KINDS)
-    cols = []
-    for i, field in enumerate(FIELDS):
-        value = F.col("_g")[i]
-        if field == "user":
-            value = F.coalesce(blank_to_null(_pam_key(msg, kind, PAM_USER)), value)
-        if field == "ruser":
-            value = _pam_key(msg, kind, PAM_RUSER)
-        if field == "ip":
-            value = F.when(kind == "pam_auth_failure", _pam_key(msg, kind, PAM_RHOST)) \
-                .otherwise(value)
-        if field in _STRIP_FIELDS:
-            value = strip(value)
+    read = parsed.withColumn("_read", _read_message(F.col("message"), F.lower("process")))
+    read = keep_where(read, F.lit(True), [F.col(c) for c in read.columns])
+    fields = []
+    for field in FIELDS:
+        value = strip(F.try_element_at("_read.fields", F.lit(field)))
         if field in ("user", "target_user"):
-            value = F.regexp_replace(value, r"\(uid=[^)]*\)$", "")
-        if field in ("user", "session_id"):
-            value = F.when(logind, F.regexp_replace(value, r"\.$", "")).otherwise(value)
+            value = F.regexp_replace(value, r"\(uid=[^)]*\)\z", "")
         value = blank_to_null(value)
-        if field in FIELD_TYPES:
-            value = value.try_cast(FIELD_TYPES[field])
-        cols.append(value.alias(field))
-    out = df.select("line_id", "timestamp", "host", "process", "pid", "message", "raw_line",
-                    "kind", *cols)
+        fields.append((value.try_cast(FIELD_TYPES[field]) if field in FIELD_TYPES else value).alias(field))
+    out = read.select("line_id", "timestamp", "host", "process", "pid", "message", "raw_line",
+                      F.coalesce("_read.kind", F.lit("unknown")).alias("kind"), *fields)
     return keep_where(out, F.lit(True), [F.col(c) for c in out.columns])
 
 

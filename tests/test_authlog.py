@@ -51,6 +51,15 @@ CASES = [
     ("systemd-logind[7]: New session 12 of user ana.",
      {"kind": "logind_new_session", "user": "ana", "session_id": "12"}),
     ("systemd-logind[7]: Removed session 12.", {"kind": "logind_removed_session", "session_id": "12"}),
+    # Addresses other than IPv4 are no addresses here, also not in part.
+    ("sshd[7]: Invalid user ana from 2001:db8::5", {"kind": "unknown", "ip": None}),
+    ("sshd[7]: pam_unix(sshd:auth): authentication failure; rhost=2001:db8::5 user=ana",
+     {"kind": "pam_auth_failure", "user": "ana", "ip": None}),
+    ("sshd[7]: pam_unix(sshd:auth): authentication failure; rhost=10-0-0-5.example.net  user=ana",
+     {"kind": "pam_auth_failure", "user": "ana", "ip": None}),
+    # A control character in a name, made up to hide the login, changes nothing.
+    ("sshd[7]: Failed password for a\u0001b from 192.0.2.9 port 4001 ssh2",
+     {"kind": "ssh_failed_password", "user": "a\u0001b", "ip": "192.0.2.9", "port": 4001}),
     # An sshd-shaped message from another program stays unknown.
     ("nginx[7]: Failed password for ana from 192.0.2.9 port 4001", {"kind": "unknown"}),
 ]
