@@ -68,8 +68,8 @@ def first_timestamp(text: Column, patterns: list[str]) -> Column:
 # Flow exports: day first, minutes or seconds; else ISO with 'T' or a space.
 FLOW_TIME_PATTERNS = ["d/M/yyyy H:mm[:ss]", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss"]
 
-# Windows exports: ISO with optional fraction and 'Z', or a space and an offset.
-WINDOWS_TIME_PATTERNS = ["yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]'Z'", "yyyy-MM-dd HH:mm:ssXXX"]
+# Windows exports: ISO with optional fraction and 'Z', or a space and a zero offset.
+WINDOWS_TIME_PATTERNS = ["yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]'Z'", "yyyy-MM-dd HH:mm:ss'+00:00'"]
 
 
 def flow_timestamp(col: Column) -> Column:

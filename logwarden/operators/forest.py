@@ -156,9 +156,17 @@ def _sample_pool(features: DataFrame, n_trees: int, psi: int, n: int, seed: int)
     ``t * psi`` modulo the pool size, so every tree still sees psi distinct rows.
     """
     pool_size = min(n, n_trees * psi)
+    hashed = features.withColumn("_h", F.xxhash64(F.col("id"), F.lit(seed)))
+    # Only hashes below a cut-off take part in the sort. It leaves a little more than the pool.
+    share = (pool_size + 8 * math.sqrt(pool_size) + 16) / max(n, 1)
+    while share < 1:
+        low = hashed.filter(F.col("_h") < int(-2**63 + share * 2**64))
+        if low.count() >= pool_size:
+            hashed = low
+            break
+        share *= 2
     # The pool is bounded by n_trees * psi rows, so ranking it in one window is cheap.
-    ranked = (features.withColumn("_h", F.xxhash64(F.col("id"), F.lit(seed)))
-              .orderBy("_h", "id").limit(pool_size)
+    ranked = (hashed.orderBy("_h", "id").limit(pool_size)
               .withColumn("_r", F.row_number().over(Window.orderBy("_h", "id")) - 1))
     if pool_size == n_trees * psi:
         # Full pool: tree t owns ranks t * psi .. (t + 1) * psi - 1.
@@ -226,13 +234,12 @@ def score_events(spark: SparkSession, standardized: DataFrame, forest: Forest,
 
 # ---------------------------------------------------------------- thresholds
 def kth_smallest(df: DataFrame, col: str, ks: list[int], n: int, buckets: int = 4096,
-                 max_collect: int = 200_000, bounds: tuple[float, float] | None = None
-                 ) -> dict[int, float]:
+                 bounds: tuple[float, float] | None = None) -> dict[int, float]:
     """Exact k-th smallest values (0-based ranks) without sorting all rows.
 
     Histogram narrowing: each pass counts rows per value bucket inside the
     current range (a tiny grouped result), keeps the bucket holding rank k, and
-    stops when that bucket is small enough to bring back or holds one value.
+    stops when that bucket holds one value.
     """
     if bounds is None:
         stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
@@ -256,11 +263,6 @@ def kth_smallest(df: DataFrame, col: str, ks: list[int], n: int, buckets: int =
             if row["mn"] == row["mx"]:
                 result[k] = float(row["mn"])
                 break
-            if row["n"] <= max_collect:
-                values = sorted(r[0] for r in rng.filter(
-                    (F.col(col) >= row["mn"]) & (F.col(col) <= row["mx"])).select(col).collect())
-                result[k] = float(values[k - below])
-                break
             lo, hi = float(row["mn"]), float(row["mx"])
     return result
 

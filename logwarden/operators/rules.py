@@ -12,6 +12,7 @@ Stored rules (SQL text in the catalogue) run through ``spark.sql`` over an
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -152,8 +153,10 @@ def run_custom_rules(spark: SparkSession, events: DataFrame, rules: DataFrame,
     for row in sorted(catalogue, key=lambda r: (r["priority"], r["name"])):
         path = f"{scratch_dir}/rule_{row['priority']}"
         try:
-            result = spark.sql(f"SELECT * FROM ({row['query']}) AS rule_result")
-            ids = (result.select(result.columns[0]).toDF("event_id")
+            # On lines of its own, so that a comment at the query's end hides nothing.
+            query = re.sub(r";\s*\Z", "", row["query"].strip())
+            result = spark.sql(f"SELECT * FROM (\n{query}\n) AS rule_result")
+            ids = (result.toDF("event_id", *[f"column_{k}" for k in range(1, len(result.columns))])
                    .select(F.col("event_id").try_cast("bigint").alias("event_id"))
                    .filter(F.col("event_id").isNotNull()).distinct()
                    .withColumn("priority", F.lit(row["priority"]))
@@ -162,7 +165,7 @@ def run_custom_rules(spark: SparkSession, events: DataFrame, rules: DataFrame,
             ids.write.mode("errorifexists").parquet(path)
             parts.append(path)
         except Exception as exc:  # reported; the other rules still run
-            message = str(exc).splitlines()[0][:500] if str(exc) else type(exc).__name__
+            message = str(exc).strip() or type(exc).__name__
             failures.append((row["name"], message))
             log.warning("detection rule %s failed: %s", row["name"], message)
     if not parts:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports, rules
@@ -60,7 +60,8 @@ def load_security_events(spark: SparkSession, tables_dir: str, store: st.Store,
     try:
         found = available_feeds(spark, tables_dir)
         unified = unified_from_feeds(spark, found, year)
-        inserted = st.append_events(store, unified, started)
+        seen = Observation("unified events")
+        inserted = st.append_events(store, unified.observe(seen, F.count(F.lit(1)).alias("n")), started)
         written = st.events_loaded_at(store, started)
         export_path = store.path(f"export/load_{started.strftime('%Y%m%dT%H%M%S%f')}")
         feeds.export_csv(written.drop("event_date"), export_path)
@@ -70,10 +71,10 @@ def load_security_events(spark: SparkSession, tables_dir: str, store: st.Store,
         stored = store.events().select(*[c for c in written.columns if c != "event_date"])
         hits = rules.run_detection_rules(stored, catalogue).count()
         summary = reports.unified_summary(written)
-        st.log_run(store, started, st.now_utc(), "all", inserted, hits)
+        st.log_run(store, started, st.now_utc(), "all", seen.get["n"], hits)
         return LoadResult(written, inserted, hits, summary, export_path)
     except Exception as exc:
-        st.log_run(store, started, st.now_utc(), "all", 0, 0, "error", str(exc)[:1000])
+        st.log_run(store, started, st.now_utc(), "all", 0, 0, "error", str(exc))
         raise
 
 
@@ -87,7 +88,3 @@ def rerun_detection_rules(spark: SparkSession, store: st.Store,
     total = hits.count()
     st.log_run(store, started, st.now_utc(), "rules", events.count(), total)
     return counts
-
-
-def event_dates(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_date", F.to_date("timestamp"))

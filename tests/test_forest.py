@@ -47,7 +47,7 @@ def test_exact_quantile_matches_linear_interpolation(spark):
     for q in (0.0, 0.05, 0.5, 0.999, 1.0):
         assert fo.exact_quantile(df, "v", q) == np.quantile(values, q, method="linear") or \
             abs(fo.exact_quantile(df, "v", q) - np.quantile(values, q)) < 1e-12
-    small = fo.kth_smallest(df, "v", [0, 7, 1999], len(values), buckets=8, max_collect=10)
+    small = fo.kth_smallest(df, "v", [0, 7, 1999], len(values), buckets=8)
     ordered = np.sort(values)
     assert small == {0: ordered[0], 7: ordered[7], 1999: ordered[1999]}
 
