@@ -131,7 +131,7 @@ def encode(blocks: np.ndarray) -> list[bytes]:
 def decode(coded: list[bytes], length: int = BLOCK) -> np.ndarray:
     """The rows of ids that ``encode`` was given."""
     lanes = len(coded)
-    words = np.zeros((lanes, max(map(len, coded), default=0) // 4 + 1), U)
+    words = np.zeros((lanes, max(map(len, coded), default=0) // 4 + 2), U)
     for k, x in enumerate(coded):
         words[k, : len(x) // 4] = np.frombuffer(x, "<u4")
     model, low, wide = Model(lanes), np.zeros(lanes, U), np.full(lanes, 2**63, U)
