@@ -68,18 +68,20 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = [docs[c] for c in docs.columns if c.lower() not in {*MEASURED, *MEASURES}]
     marks = F.regexp_count(body, F.lit(r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]"))
     beyond = lambda n: F.greatest(n - FREE_MARKS, F.lit(0))
-    found = docs.select(*kept, counts.alias("_words"), line_counts.alias("_lines"), marks.alias("_marks"),
-                        F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"))
+    symbols = F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long")
+    # Exploding one struct keeps later filters from counting everything a second time.
+    found = docs.select(*kept, F.explode(F.array(F.struct(
+        counts.alias("words"), line_counts.alias("lines"), marks.alias("marks"), symbols.alias("symbols")))).alias("_of"))
     share = lambda x, y: F.when(y > 0, x / y).otherwise(0.0)
-    n, chars, dup = F.col("_words.n_words"), F.col("_words.word_chars"), F.col("_lines.dup")
+    n, chars, dup = F.col("_of.words.n_words"), F.col("_of.words.word_chars"), F.col("_of.lines.dup")
     return found.select(
-        *[found[c.name] for c in found.schema if c.name not in ("_words", "_lines", "_marks")],
-        n.alias("n_words"), chars.alias("word_chars"), F.col("_words.n_repeat_words"), dup.alias("n_dup_lines"),
-        ((n < 20) | (100 * F.col("_words.n_repeat_words") > 30 * n)).alias("base_failed"),
-        share(beyond(F.col("_marks")), chars).alias("mark_share"),
-        share(beyond(F.col("n_symbols")), chars).alias("symbol_share"),
-        share(dup, F.col("_lines.n")).alias("dup_line_share"),
-        share(F.col("_words.echoes"), n).alias("echo_share"), share(chars, n).alias("mean_word"))
+        *[found[c] for c in found.columns if c != "_of"],
+        n.alias("n_words"), chars.alias("word_chars"), F.col("_of.symbols").alias("n_symbols"), F.col("_of.words.n_repeat_words"), dup.alias("n_dup_lines"),
+        ((n < 20) | (100 * F.col("_of.words.n_repeat_words") > 30 * n)).alias("base_failed"),
+        share(beyond(F.col("_of.marks")), chars).alias("mark_share"),
+        share(beyond(F.col("_of.symbols")), chars).alias("symbol_share"),
+        share(dup, F.col("_of.lines.n")).alias("dup_line_share"),
+        share(F.col("_of.words.echoes"), n).alias("echo_share"), share(chars, n).alias("mean_word"))
 
 
 def limits(measured: DataFrame, least: int = 500, width: float = 8.0) -> DataFrame:
