@@ -90,3 +90,27 @@ def test_first_crossing_and_peak(spark):
         flagged = [x for x in rows if x["ip"] == ip and x["flag"]]
         assert r["ts"] == flagged[0]["ts"] and r["n"] == flagged[0]["n"]
         assert r["peak_failures"] == max(x["n"] for x in flagged)
+
+
+def test_counts_and_episodes_across_long_times_and_fractions(spark):
+    """Times with fractions of a second, some exactly one look-back apart, over many hours."""
+    rng = random.Random(11)
+    start = dt.datetime(2026, 3, 1, 11, 50)
+    times = [start + dt.timedelta(microseconds=rng.randint(0, 9 * 3600 * 10**6)) for _ in range(250)]
+    times += [t + dt.timedelta(seconds=300) for t in times[:80]]
+    times += [dt.datetime(2026, 3, 1, 12), dt.datetime(2026, 3, 1, 11, 55), dt.datetime(2026, 3, 1, 12)]
+    rows = [(i, "10.0.0.1", t) for i, t in enumerate(times)]
+    frame = spark.createDataFrame(rows, "id long, ip string, ts timestamp")
+    got = {r["id"]: r["n"] for r in rolling.with_rolling_failures(
+        frame, "ip", "ts", "id", F.lit(True), 300, "n").collect()}
+    back = dt.timedelta(seconds=300)
+    assert got == {i: sum(t - back < u <= t and (u < t or j <= i) for j, _, u in rows) for i, _, t in rows}
+    for gap in (300, 2000):
+        found = rolling.failure_episodes(frame, "ip", "ts", gap).collect()
+        runs = []
+        for t in sorted(times):
+            if runs and (t - runs[-1][1]) <= dt.timedelta(seconds=gap):
+                runs[-1] = (runs[-1][0], t, runs[-1][2] + 1)
+            else:
+                runs.append((t, t, 1))
+        assert sorted((r["start_time"], r["end_time"], r["failures"]) for r in found) == runs
