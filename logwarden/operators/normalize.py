@@ -27,6 +27,17 @@ WINDOWS_COLUMNS = ["record_id", "timestamp", "event_id", "user", "source_ip", "p
                    "logon_type_name", "process_name"]
 
 
+def auth_flags(classified: DataFrame) -> DataFrame:
+    """Classified lines plus ``is_failure`` and ``is_privilege_op``."""
+    return classified.withColumns({"is_failure": F.col("kind").isin(TX.FAILURE_KINDS),
+                                   "is_privilege_op": F.col("kind").isin(TX.PRIVILEGE_KINDS)})
+
+
+def without_lookback(df: DataFrame) -> DataFrame:
+    """Stand in for the look-back columns where the reader drops what they decide."""
+    return df.withColumns({"failed_last_5min": F.lit(0).cast("bigint"), "success_after_fail": F.lit(False)})
+
+
 def auth_features(classified: DataFrame, threshold: int = 5,
                   lookback_seconds: int | None = 3600) -> DataFrame:
     """Classified lines plus failure and privilege flags, rolling counts and look-backs."""
@@ -34,8 +45,7 @@ def auth_features(classified: DataFrame, threshold: int = 5,
     # The rolling windows read the classified lines in several branches; keep one
     # parsed copy (recomputed from lineage if an executor is lost).
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    df = classified.withColumns({"is_failure": kind.isin(TX.FAILURE_KINDS),
-                                 "is_privilege_op": kind.isin(TX.PRIVILEGE_KINDS)})
+    df = auth_flags(classified)
     df = rolling.with_rolling_failures(df, "ip", "timestamp", "line_id", F.col("is_failure"))
     df = df.withColumn("brute_force_flag", F.col("failed_last_5min") >= threshold)
     return rolling.with_success_after_fail(
@@ -89,13 +99,16 @@ def _flow_common(df: DataFrame, ts, fwd, bwd, duration):
                 is_weekend=S.is_weekend(ts), bytes_total=bytes_total, duration_sec=duration_sec)
 
 
-def normalize_flows(flows: DataFrame) -> DataFrame:
-    """Labelled flow rows as unified events, with a rolling count over DoS and SSH brute force."""
+def normalize_flows(flows: DataFrame, counted: bool = True) -> DataFrame:
+    """Labelled flow rows as unified events, with a rolling count over DoS and SSH brute force.
+
+    Without ``counted`` the rolling count is left at 0.
+    """
     df = (flows.select(*FLOW_COLUMNS).dropDuplicates()
           .withColumn("_ts", S.flow_timestamp(F.col("timestamp"))))
     label = F.col("label")
-    df = rolling.with_rolling_failures(df, "src_ip", "_ts", "flow_id",
-                                       label.isin(TX.NETWORK_FAILURE_LABELS))
+    df = rolling.with_rolling_failures(
+        df, "src_ip", "_ts", "flow_id", label.isin(TX.NETWORK_FAILURE_LABELS)) if counted else without_lookback(df)
     category, severity = _category(TX.NETWORK_LABELS, label, TX.NETWORK_DEFAULT)
     protocol = F.coalesce(F.col("protocol_name"), F.col("protocol"))
     extra = F.concat(F.coalesce(protocol, F.lit("")), F.lit(" → "),
@@ -153,14 +166,17 @@ def windows_code(col):
     return F.coalesce(S.to_int_loose(col), F.lit(0))
 
 
-def normalize_windows(events: DataFrame) -> DataFrame:
-    """Windows security events as unified events, keyed on the numeric event code."""
+def normalize_windows(events: DataFrame, counted: bool = True) -> DataFrame:
+    """Windows security events as unified events, keyed on the numeric event code.
+
+    Without ``counted`` the rolling count is left at 0.
+    """
     df = (events.select(*WINDOWS_COLUMNS).dropDuplicates()
           .withColumn("_ts", S.windows_timestamp(F.col("timestamp")))
           .withColumn("_code", windows_code(F.col("event_id"))))
     code = F.col("_code")
-    df = rolling.with_rolling_failures(df, "source_ip", "_ts", "record_id",
-                                       code.isin(TX.WINDOWS_FAILURE_CODES))
+    df = rolling.with_rolling_failures(
+        df, "source_ip", "_ts", "record_id", code.isin(TX.WINDOWS_FAILURE_CODES)) if counted else without_lookback(df)
     category, severity = _category(TX.WINDOWS_CODES, code, TX.WINDOWS_DEFAULT)
     ts = F.col("_ts")
     extra = F.coalesce(F.nullif(F.col("process_name"), F.lit("")), F.col("logon_type_name"),

@@ -237,26 +237,25 @@ def recent_anomalies(anomalies: DataFrame) -> DataFrame:
             .orderBy(F.desc("detected_at"), "event_id", "method"))
 
 
-def password_spray_candidates(events: DataFrame, window: str = "10 minutes",
+def password_spray_candidates(events: DataFrame, window: str = "10 minutes", slide: str = "5 minutes",
                               min_users: int = 5) -> DataFrame:
     """Addresses failing to log in as many different users within one time window.
 
     Password spraying tries a few passwords against many accounts, so it shows as
     one address with authentication failures for many distinct user names in a
-    short span, across Linux and Windows alike. Failures are first reduced to one
-    row per (address, window, user) and then counted per (address, window); both
-    steps aggregate partially before their shuffle, so a hot address adds rows
-    only per distinct user, never per failure.
+    short span, across Linux and Windows alike. Windows overlap: a burst no longer
+    than ``window`` less ``slide`` lies whole in at least one of them. Failures are
+    first reduced to one row per (address, window, user, source) and then counted
+    per (address, window); both steps aggregate partially before their shuffle.
     """
     fails = events.filter((F.col("event_type") == "auth_failure") & F.col("src_ip").isNotNull()
                           & F.col("user").isNotNull() & (F.col("user") != "")
                           & F.col("timestamp").isNotNull())
-    per_user = (fails.groupBy("src_ip", F.window("timestamp", window).alias("w"), "user")
-                .agg(F.count("*").alias("n"), F.collect_set("source").alias("sources")))
+    per_user = (fails.groupBy("src_ip", F.window("timestamp", window, slide).alias("w"), "user", "source")
+                .agg(F.count("*").alias("n")))
     per_window = (per_user.groupBy("src_ip", "w")
-                  .agg(F.count("*").alias("distinct_users"), F.sum("n").alias("failures"),
-                       F.array_sort(F.array_distinct(F.flatten(F.collect_list("sources"))))
-                       .alias("sources")))
+                  .agg(F.count_distinct("user").alias("distinct_users"), F.sum("n").alias("failures"),
+                       F.sort_array(F.collect_set("source")).alias("sources")))
     return (per_window.filter(F.col("distinct_users") >= min_users)
             .select("src_ip", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "distinct_users",

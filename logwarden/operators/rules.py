@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.taxonomy import SOURCES
+from .rolling import with_episodes
 
 log = logging.getLogger(__name__)
 
@@ -93,15 +94,21 @@ def active_builtin_rules(rules: DataFrame | None) -> list[tuple[int, str, int]]:
     return sorted((r["priority"], r["name"], r["severity"]) for r in rows)
 
 
-def run_detection_rules(events: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+# What the built-in rules read of an event.
+RULE_COLUMNS = ["id", "source", "event_type", "src_ip", "severity", "is_night", "failed_last_5min", "raw_event_type"]
+
+
+def run_detection_rules(events: DataFrame, rules: DataFrame | None = None,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per event matching an active built-in rule: its first rule by priority.
 
     Severity is the catalogue severity of that first rule, not the largest.
+    ``carry`` names event columns to keep beside the hit.
     """
     active = active_builtin_rules(rules)
     if not active:
         return events.select(F.col("id").alias("event_id"), F.lit(None).cast("string").alias(
-            "rule_name"), F.lit(None).cast("int").alias("severity")).limit(0)
+            "rule_name"), F.lit(None).cast("int").alias("severity"), *carry).limit(0)
     preds = rule_predicates()
     df = events
     if any(name == "rule_cross_source_ip" for _, name, _ in active):
@@ -117,9 +124,9 @@ def run_detection_rules(events: DataFrame, rules: DataFrame | None = None) -> Da
     for _, name, severity in active:
         hit = F.struct(F.lit(name).alias("rule_name"), F.lit(severity).cast("int").alias("severity"))
         chosen = F.when(preds[name], hit) if chosen is None else chosen.when(preds[name], hit)
-    return (df.select(F.col("id").alias("event_id"), chosen.alias("_hit"))
+    return (df.select(F.col("id").alias("event_id"), chosen.alias("_hit"), *carry)
             .filter(F.col("_hit").isNotNull())
-            .select("event_id", "_hit.rule_name", "_hit.severity"))
+            .select("event_id", "_hit.rule_name", "_hit.severity", *carry))
 
 
 def rule_hit_counts(hits: DataFrame) -> DataFrame:
@@ -129,6 +136,28 @@ def rule_hit_counts(hits: DataFrame) -> DataFrame:
             .orderBy(F.desc("hits"), "rule_name"))
 
 
+def rule_hits_per_day(hits: DataFrame) -> DataFrame:
+    """Hits per rule and UTC day; hits without a time have a null day. ``hits`` carry ``timestamp``."""
+    return hits.groupBy(F.to_date("timestamp").alias("day"), "rule_name").agg(
+        F.count("*").alias("hits"), F.max("severity").alias("severity"))
+
+
+def group_incidents(hits: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """Rule hits of one address, in any source, as incidents split by quiet gaps over ``gap_seconds``.
+
+    ``hits`` carry ``timestamp``, ``source``, ``src_ip`` and ``user``; those without
+    a time or an address belong to no incident.
+    """
+    addressed = hits.filter(~F.col("src_ip").isin("", "-"))
+    return with_episodes(addressed, "src_ip", "timestamp", gap_seconds).groupBy("src_ip", "_start").agg(
+        F.max("timestamp").alias("end_time"), F.count("*").alias("events"),
+        F.sort_array(F.collect_set("source")).alias("sources"),
+        F.sort_array(F.collect_set("rule_name")).alias("rules"),
+        F.count_distinct("user").alias("users"), F.max("severity").alias("severity")).select(
+        "src_ip", F.timestamp_micros("_start").alias("start_time"), "end_time", "events", "sources", "rules",
+        "users", "severity")
+
+
 @dataclass
 class CustomRuleRun:
     """Hits of the stored rules and the rules that failed, with their errors."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import anomalies as an
-from ..operators import authlog, forest as fo, normalize, quality, reports, rules, triage as tr
+from ..operators import accounts, authlog, forest as fo, normalize, quality, reports, rules, triage as tr
 from ..session import configure, new_run_dir
 from ..sources import store as st
 from ..sources.feeds import read_table
@@ -24,9 +24,15 @@ from . import detect, etl, inputs, triage_jobs
 YEAR = inputs.DEFAULT_YEAR
 
 
-def _events(spark: SparkSession, d: str) -> DataFrame:
-    """Unified events of the folder, kept in executor storage for reuse within a query."""
-    return inputs.unified_events(spark, d, YEAR).persist(StorageLevel.MEMORY_AND_DISK)
+def _events(spark: SparkSession, d: str, *columns: str) -> DataFrame:
+    """Unified events of the folder; with ``columns``, only those, kept for a query that reads them again."""
+    events = inputs.unified_events(spark, d, YEAR)
+    return events.select(*columns).persist(StorageLevel.MEMORY_AND_DISK) if columns else events
+
+
+def _facts(spark: SparkSession, d: str) -> DataFrame:
+    """Unified events for reports that need no look-back, so no rolling window is computed."""
+    return inputs.event_facts(spark, d, YEAR)
 
 
 def _features(spark: SparkSession, d: str) -> DataFrame:
@@ -100,13 +106,15 @@ def brute_force_candidates(spark: SparkSession, d: str) -> DataFrame:
 
 def brute_force_episodes(spark: SparkSession, d: str) -> DataFrame:
     from ..operators.rolling import failure_episodes
-    fails = _features(spark, d).filter("is_failure")
+    fails = normalize.auth_flags(inputs.classified_auth(spark, d, YEAR)).filter("is_failure").select(
+        "ip", "timestamp", "user", "host").persist(StorageLevel.MEMORY_AND_DISK)
     return failure_episodes(fails, "ip", "timestamp", 300, {"users": "user", "hosts": "host"})
 
 
 # ---------------------------------------------------------------- rules
 def cross_source_ip_rule(spark: SparkSession, d: str) -> DataFrame:
-    return rules.cross_source_ip_rule(_events(spark, d))
+    return rules.cross_source_ip_rule(
+        _facts(spark, d).select("id", "src_ip", "source", "severity").persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def inline_rule_flag(spark: SparkSession, d: str) -> DataFrame:
@@ -114,11 +122,11 @@ def inline_rule_flag(spark: SparkSession, d: str) -> DataFrame:
 
 
 def run_detection_rules(spark: SparkSession, d: str) -> DataFrame:
-    return rules.run_detection_rules(_events(spark, d), _rules(spark, d))
+    return rules.run_detection_rules(_events(spark, d, *rules.RULE_COLUMNS), _rules(spark, d))
 
 
 def run_custom_rules(spark: SparkSession, d: str) -> DataFrame:
-    run = rules.run_custom_rules(spark, _events(spark, d), _rules(spark, d),
+    run = rules.run_custom_rules(spark, _events(spark, d, "*"), _rules(spark, d),
                                  new_run_dir(spark, "custom_rules"))
     return run.hits
 
@@ -127,6 +135,28 @@ def rule_hit_counts(spark: SparkSession, d: str) -> DataFrame:
     return rules.rule_hit_counts(run_detection_rules(spark, d))
 
 
+def rule_hits_per_day(spark: SparkSession, d: str) -> DataFrame:
+    events = _events(spark, d, *rules.RULE_COLUMNS, "timestamp")
+    return rules.rule_hits_per_day(rules.run_detection_rules(events, _rules(spark, d), ("timestamp",)))
+
+
+def group_incidents(spark: SparkSession, d: str) -> DataFrame:
+    events = _events(spark, d, *rules.RULE_COLUMNS, "timestamp", "user")
+    carry = ("timestamp", "source", "src_ip", "user")
+    hits = rules.run_detection_rules(events, _rules(spark, d), carry)
+    return rules.group_incidents(hits.persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def new_source_for_user(spark: SparkSession, d: str) -> DataFrame:
+    return accounts.new_source_for_user(inputs.account_events(spark, d, YEAR))
+
+
+def account_lockout_chains(spark: SparkSession, d: str) -> DataFrame:
+    events = inputs.account_events(spark, d, YEAR).select(
+        "id", "timestamp", "source", "user", "src_ip", "event_type", "raw_event_type")
+    return accounts.account_lockout_chains(events.persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def query_events(spark: SparkSession, d: str) -> DataFrame:
     return rules.query_events(_events(spark, d))
 
@@ -136,32 +166,32 @@ def privilege_escalations(spark: SparkSession, d: str) -> DataFrame:
 
 
 def night_high_severity(spark: SparkSession, d: str) -> DataFrame:
-    return rules.night_high_severity(_events(spark, d))
+    return rules.night_high_severity(_facts(spark, d))
 
 
 def critical_timeline(spark: SparkSession, d: str) -> DataFrame:
-    return rules.critical_timeline(_events(spark, d))
+    return rules.critical_timeline(_facts(spark, d))
 
 
 def event_timeline(spark: SparkSession, d: str) -> DataFrame:
-    return rules.event_timeline(_events(spark, d))
+    return rules.event_timeline(_facts(spark, d))
 
 
 # ---------------------------------------------------------------- reports
 def top_offending_ips(spark: SparkSession, d: str) -> DataFrame:
-    return reports.top_offending_ips(_features(spark, d))
+    return reports.top_offending_ips(normalize.auth_flags(inputs.classified_auth(spark, d, YEAR)))
 
 
 def top_attacker_ips(spark: SparkSession, d: str) -> DataFrame:
-    return reports.top_attacker_ips(_events(spark, d))
+    return reports.top_attacker_ips(_facts(spark, d))
 
 
 def top_high_severity_ips(spark: SparkSession, d: str) -> DataFrame:
-    return reports.top_high_severity_ips(_events(spark, d))
+    return reports.top_high_severity_ips(_facts(spark, d))
 
 
 def top_event_types(spark: SparkSession, d: str) -> DataFrame:
-    return reports.top_event_types(_events(spark, d))
+    return reports.top_event_types(_facts(spark, d))
 
 
 def auth_summary(spark: SparkSession, d: str) -> DataFrame:
@@ -169,7 +199,8 @@ def auth_summary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def unified_summary(spark: SparkSession, d: str) -> DataFrame:
-    return reports.unified_summary(_events(spark, d))
+    return reports.unified_summary(_events(
+        spark, d, "source", "severity", "event_type", "is_anomaly_hint", "src_ip", "is_night", "timestamp"))
 
 
 def suspicious_ips(spark: SparkSession, d: str) -> DataFrame:
@@ -177,39 +208,39 @@ def suspicious_ips(spark: SparkSession, d: str) -> DataFrame:
 
 
 def cross_source_ips(spark: SparkSession, d: str) -> DataFrame:
-    return reports.cross_source_ips(_events(spark, d))
+    return reports.cross_source_ips(_facts(spark, d))
 
 
 def cross_source_correlation(spark: SparkSession, d: str) -> DataFrame:
-    return reports.cross_source_correlation(_events(spark, d))
+    return reports.cross_source_correlation(_facts(spark, d))
 
 
 def source_severity_counts(spark: SparkSession, d: str) -> DataFrame:
-    return reports.source_severity_counts(_events(spark, d))
+    return reports.source_severity_counts(_facts(spark, d))
 
 
 def source_distribution(spark: SparkSession, d: str) -> DataFrame:
-    return reports.source_distribution(_events(spark, d))
+    return reports.source_distribution(_facts(spark, d))
 
 
 def hourly_activity(spark: SparkSession, d: str) -> DataFrame:
-    return reports.hourly_activity(_events(spark, d))
+    return reports.hourly_activity(_facts(spark, d))
 
 
 def severity_heatmap(spark: SparkSession, d: str) -> DataFrame:
-    return reports.severity_heatmap(_events(spark, d))
+    return reports.severity_heatmap(_facts(spark, d))
 
 
 def auth_failures_by_ip(spark: SparkSession, d: str) -> DataFrame:
-    return reports.auth_failures_by_ip(_events(spark, d))
+    return reports.auth_failures_by_ip(_facts(spark, d))
 
 
 def password_spray_candidates(spark: SparkSession, d: str) -> DataFrame:
-    return reports.password_spray_candidates(_events(spark, d))
+    return reports.password_spray_candidates(_facts(spark, d))
 
 
 def approx_distinct_ips_per_day(spark: SparkSession, d: str) -> DataFrame:
-    return reports.approx_distinct_ips_per_day(_events(spark, d))
+    return reports.approx_distinct_ips_per_day(_facts(spark, d))
 
 
 def infer_attack(spark: SparkSession, d: str) -> DataFrame:
@@ -230,19 +261,19 @@ def scoring_features(spark: SparkSession, d: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, d: str) -> DataFrame:
-    feats = fo.scoring_features(_events(spark, d))
+    feats = fo.scoring_features(_events(spark, d)).persist(StorageLevel.MEMORY_AND_DISK)
     return fo.standardize(feats, fo.fit_scaler(feats))
 
 
 def isolation_forest_score(spark: SparkSession, d: str) -> DataFrame:
-    feats = fo.scoring_features(_events(spark, d))
+    feats = fo.scoring_features(_events(spark, d)).persist(StorageLevel.MEMORY_AND_DISK)
     z = fo.standardize(feats, fo.fit_scaler(feats)).persist(StorageLevel.MEMORY_AND_DISK)
     model = fo.fit_forest(spark, z, n_trees=200, seed=42)
     return fo.score_events(spark, z, model).select("id", "if_score")
 
 
 def analyze_feeds(spark: SparkSession, d: str) -> DataFrame:
-    return detect.analyze_feeds(spark, _events(spark, d))
+    return detect.analyze_feeds(spark, _events(spark, d, "*"))
 
 
 def analyze_auth_log(spark: SparkSession, d: str) -> DataFrame:

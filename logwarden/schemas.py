@@ -50,6 +50,8 @@ FEED_SCHEMAS = {
     "flows": FLOWS,
     "flow_export": FLOW_EXPORT,
     "win_events": WIN_EVENTS,
+    "jump_auth_lines": AUTH_LINES,
+    "dc_events": WIN_EVENTS,
     "detection_rules": DETECTION_RULES,
     "triage_replies": TRIAGE_REPLIES,
     "legacy_anomalies": LEGACY_ANOMALIES,

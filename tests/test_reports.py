@@ -25,16 +25,17 @@ def _events():
 
 def test_password_spray_candidates(spark):
     rows = _events()
-    got = reports.password_spray_candidates(spark.createDataFrame(rows, SCHEMA), "10 minutes", 5)
+    got = reports.password_spray_candidates(spark.createDataFrame(rows, SCHEMA), "10 minutes", "5 minutes", 5)
     groups: dict = {}
     for _, t, src, et, ip, user in rows:
         if et != "auth_failure" or ip is None or not user or t is None:
             continue
-        start = t.replace(minute=t.minute - t.minute % 10, second=0)
-        g = groups.setdefault((ip, start), {"users": set(), "n": 0, "src": set()})
-        g["users"].add(user)
-        g["n"] += 1
-        g["src"].add(src)
+        latest = t.replace(minute=t.minute - t.minute % 5, second=0)
+        for start in (latest, latest - dt.timedelta(minutes=5)):
+            g = groups.setdefault((ip, start), {"users": set(), "n": 0, "src": set()})
+            g["users"].add(user)
+            g["n"] += 1
+            g["src"].add(src)
     want = sorted((ip, s, s + dt.timedelta(minutes=10), len(g["users"]), g["n"], ",".join(sorted(g["src"])))
                   for (ip, s), g in groups.items() if len(g["users"]) >= 5)
     assert sorted(tuple(r) for r in got.collect()) == want
