@@ -1,18 +1,23 @@
 """Remove runs of lines that repeat across a corpus.
 
-A hash rolls over the lines of each text, and a run ends where the hash is lower than at
-the lines beside it. Borders thus depend on the lines nearby alone: text put in front
-shifts no later border. A line of 50 words or more is a run of its own. Of runs that occur more than once,
-anywhere, the first stays, and the others go if their bytes are the same.
+Two kinds of runs are looked for:
+
+- passages: from every line on, and up to every line, the fewest whole lines that have 50 words.
+  They depend on their own lines alone, and together they cover every repeated passage of whole
+  lines with 50 words or more, whatever stands around it;
+- shorter runs: a hash rolls over the lines of each text, and a run ends where the hash is lower
+  than at the lines beside it. Borders thus depend on the lines nearby alone.
+Of runs that occur more than once, anywhere, the first stays, and the others go if their bytes are the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.llm import fingerprints as fp
@@ -23,27 +28,65 @@ LONG_WORDS = 50
 LEAST_BYTES = 40
 
 
-def runs_of_lines(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text the first lines, the lines after the last, and the hashes of its runs that may be removed."""
+@dataclass
+class Lines:
+    """Lines of consecutive texts: text ``k`` has those from ``first[k]`` to ``first[k + 1]``."""
+
+    hashes: np.ndarray
+    first: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+
+
+def lines_of(data: np.ndarray, offsets: np.ndarray) -> Lines:
     n = len(data)
     newline = np.zeros(n + 1, bool)
     newline[:-1] = data == 10
     breaks = np.r_[0, np.flatnonzero(newline) + 1]
     begins = np.unique(np.r_[breaks[breaks < n], offsets[:-1]])
-    ends = np.minimum(np.r_[begins[1:], n], n)
+    begins = begins[begins < n]
+    ends = np.r_[begins[1:], n][: len(begins)]
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * fp.powers(fp.BASE, n), out=sums[1:])
     # A text's last line has no line feed; it is hashed as if it had one.
     tail = data[ends - 1] != 10 if n else np.empty(0, bool)
     whole = (sums[ends] - sums[begins]) * fp.powers(fp.INVERSE, n + 1)[begins]
     whole = fp.mixed(whole + np.where(tail, np.uint64(11) * fp.powers(fp.BASE, n + 2)[ends - begins], np.uint64(0)))
+    return Lines(whole, np.searchsorted(begins, offsets), begins, ends)
+
+
+def run_hashes(hashes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of lines from ``start`` to before ``stop``, the same wherever the lines stand."""
+    weighted = np.r_[np.uint64(0), np.cumsum(hashes * fp.powers(fp.ORDER, len(hashes)), dtype=np.uint64)]
+    back = fp.powers(pow(fp.ORDER, -1, 2**64), len(hashes) + 1)
+    return fp.mixed((weighted[stop] - weighted[start]) * back[start] + (stop - start).astype(np.uint64))
+
+
+def passages(data: np.ndarray, offsets: np.ndarray, lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first line, line after the last, and hash of the shortest runs of ``LONG_WORDS`` words from and up to each line."""
+    n = len(lines.begins)
+    inside = fp.SPACED[data]
+    opens = inside & ~np.r_[False, inside[:-1]][: len(data)]
+    opens[lines.begins] = inside[lines.begins]
+    words = np.r_[0, np.cumsum(opens)][np.r_[lines.begins, len(data)]]
+    text = np.searchsorted(offsets, lines.begins, "right") - 1
+    at = np.arange(n)
+    stop = np.searchsorted(words, words[:-1] + LONG_WORDS)
+    start = np.searchsorted(words, words[1:] - LONG_WORDS, "right") - 1
+    onward, back = stop <= lines.first[text + 1], start >= lines.first[text]
+    start, stop = np.divmod(np.unique(np.r_[at[onward], start[back]] * (n + 1) + np.r_[stop[onward], at[back] + 1]), n + 1)
+    own = lines.first[text[start]]
+    # Another hash than that of the same lines as a shorter run: each kind is counted by itself.
+    return text[start], start - own, stop - own, fp.mixed(run_hashes(lines.hashes, start, stop) + np.uint64(1))
+
+
+def runs_of_lines(data: np.ndarray, offsets: np.ndarray, lines: Lines) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text the first lines, the lines after the last, and the hashes of its runs that may be removed."""
+    whole, first, begins, ends = lines.hashes, lines.first, lines.begins, lines.ends
     spaces = np.r_[0, np.cumsum(data == 32)]
     words = spaces[ends] - spaces[begins] + 1
-    first = np.searchsorted(begins, offsets)
     for k in range(len(offsets) - 1):
         h, long, size = whole[first[k]: first[k + 1]], words[first[k]: first[k + 1]] >= LONG_WORDS, (ends - begins)[first[k]: first[k + 1]]
-        if offsets[k] == offsets[k + 1]:
-            h, long, size = h[:0], long[:0], size[:0]
         rolling = fp.mixed(h * np.uint64(3) + np.r_[h[:1], h[:-1]])
         low = np.ones(len(h), bool)
         low[1:] &= rolling[1:] < rolling[:-1]
@@ -51,9 +94,7 @@ def runs_of_lines(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nd
         after = low | long | np.r_[long[1:], np.ones(min(len(h), 1), bool)]
         stop = np.flatnonzero(after) + 1
         start = np.r_[0, stop[:-1]][: len(stop)]
-        weighted = np.r_[np.uint64(0), np.cumsum(h * fp.powers(fp.ORDER, len(h)), dtype=np.uint64)]
-        back = fp.powers(pow(fp.ORDER, -1, 2**64), len(h) + 1)
-        hashes = fp.mixed((weighted[stop] - weighted[start]) * back[start] + (stop - start).astype(np.uint64))
+        hashes = run_hashes(h, start, stop)
         length = np.r_[0, np.cumsum(size)]
         able = ((stop - start > 1) | long[start]) & (length[stop] - length[start] >= LEAST_BYTES) if len(stop) else np.empty(0, bool)
         yield start[able], stop[able], hashes[able]
@@ -66,15 +107,32 @@ def _runs(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for row, data, offsets in fp.blocks(b.column("text")):
-                start, stop, hashes = (list(x) for x in zip(*runs_of_lines(data, offsets)))
-                text = np.repeat(np.arange(len(start)), [len(x) for x in start])
+                lines = lines_of(data, offsets)
+                start, stop, hashes = (list(x) for x in zip(*runs_of_lines(data, offsets, lines)))
+                short = np.repeat(np.arange(len(start)), [len(x) for x in start]), *map(np.concatenate, (start, stop, hashes))
+                text, start, stop, hashes = (np.concatenate(x) for x in zip(short, passages(data, offsets, lines)))
                 yield pa.RecordBatch.from_arrays([
-                    b.column("place").slice(row, len(start)).take(pa.array(text)), pa.array(np.concatenate(start).astype(np.int32)),
-                    pa.array(np.concatenate(stop).astype(np.int32)), pa.array(np.concatenate(hashes).view(np.int64))], names)
+                    b.column("place").slice(row, len(offsets) - 1).take(pa.array(text)), pa.array(start.astype(np.int32)),
+                    pa.array(stop.astype(np.int32)), pa.array(hashes.view(np.int64))], names)
 
     return rows.mapInArrow(run, f"place {rows.schema['place'].dataType.simpleString()}, start int, stop int, hash long")
 
 
+def _joined(copies: DataFrame) -> DataFrame:
+    """``place, start, stop, source``: runs that overlap or touch, and repeat lines that do so too, as one.
+
+    ``source`` has the place, start and stop of the lines repeated.
+    """
+    ahead = F.col("start") - F.col("first.start")
+    one = Window.partitionBy("place", "of", "ahead").orderBy("start", "stop")
+    before = F.max("stop").over(one.rowsBetween(Window.unboundedPreceding, -1))
+    parts = copies.select("place", "start", "stop", F.col("first.place").alias("of"), ahead.alias("ahead")).withColumn(
+        "opens", F.when(before >= F.col("start"), 0).otherwise(1)).withColumn("part", F.sum("opens").over(one.rowsBetween(Window.unboundedPreceding, 0)))
+    return parts.groupBy("place", "of", "ahead", "part").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).select(
+        "place", "start", "stop", F.struct(F.col("of").alias("place"), (F.col("start") - F.col("ahead")).alias("start"),
+                                           (F.col("stop") - F.col("ahead")).alias("stop")).alias("source"))
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated runs of lines cut from ``text``, and ``cut_lines``, how many.
 
@@ -84,18 +142,19 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     rows = with_place(docs)
     runs = store(_runs(rows.select("place", "row.text")), "line-runs")
     again = runs.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("place", "start")).alias("first")).where("n > 1")
-    suspects = store(runs.join(again.select("hash", "first"), "hash"), "repeated-runs")
+    later = runs.join(again.select("hash", "first"), "hash").where(F.struct("place", "start") != F.col("first"))
+    copies = store(_joined(later.select("place", "start", "stop", "first")), "repeated-runs")
 
-    # Compare the bytes: each suspect with the first run of its hash.
-    by_text = suspects.groupBy("place").agg(F.collect_list(F.struct(
-        "hash", "start", "stop", (F.struct("place", "start") == F.col("first")).alias("kept"))).alias("found"))
+    # Compare the bytes: each copy with the lines it repeats.
+    originals = copies.select("source").distinct().select("source.place", "source.start", "source.stop", "source", F.lit(True).alias("kept"))
+    by_text = copies.withColumn("kept", F.lit(False)).unionByName(originals).groupBy("place").agg(
+        F.collect_list(F.struct("start", "stop", "source", "kept")).alias("found"))
     lines = rows.join(by_text, "place").select("place", F.split("row.text", "\n").alias("lines"), F.explode("found").alias("f"))
     said = store(lines.select("place", "f.*", F.array_join(F.slice("lines", F.col("f.start") + 1, F.col("f.stop") - F.col("f.start")), "\n")
                               .alias("said")), "run-texts")
-    originals = said.where("kept").select("hash", F.col("said").alias("original"))
-    equal = said.where("not kept").join(originals, "hash").where("said = original")
-    cuts = store(equal.groupBy("place").agg(F.array_sort(F.flatten(F.collect_list(
-        F.sequence("start", F.col("stop") - 1)))).alias("cut")), "line-cuts")
+    equal = said.where("not kept").join(said.where("kept").select("source", F.col("said").alias("original")), "source").where("said = original")
+    cuts = store(equal.groupBy("place").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(
+        F.sequence("start", F.col("stop") - 1))))).alias("cut")), "line-cuts")
 
     text = F.col("row.text")
     kept = let(F.split(text, "\n"), lambda lines: F.array_join(F.transform(F.array_except(

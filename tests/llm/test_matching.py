@@ -74,12 +74,20 @@ def test_repeated_runs_of_lines_go_and_no_line_is_lost(spark):
     lines = Counter(x for r in got.values() for x in (r.text or "").split("\n"))
     assert set(lines) == {x for t in texts for x in (t or "").split("\n")}
     assert lines[long_line] == 1
-    # Of ten shared lines, only those at the edges of the passage may stay everywhere.
-    assert sum(lines[x] == 1 for x in shared.split("\n")) >= 4
+    assert all(lines[x] == 1 for x in shared.split("\n"))
     assert [got[k].text for k in range(12, 16)] == texts[12:]
     assert linechunks.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_passages_of_short_lines_go_whole(spark):
+    passages = [prose(300 + k, 60) for k in range(20)]
+    texts = [f"{prose(400 + 2 * k + n, 40)}\n{p}\n{prose(500 + 2 * k + n, 40)}" for k, p in enumerate(passages) for n in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lines = Counter(x for r in linechunks.drop_repeated_lines(docs).collect() for x in r.text.split("\n"))
+    assert [sum(lines[x] == 1 for x in p.split("\n")) for p in passages] == [5] * 20
+    assert set(lines) == {x for t in texts for x in t.split("\n")}
+
+
 def test_licenses_are_found_anywhere_in_a_text(spark):
     notice = licenses.NOTICES
     texts = [prose(1, 50) + f" {notice['MIT']}. " + prose(2, 50), notice["GPL-3.0"].upper(), notice["Apache-2.0"] + "\n" + notice["CC-BY-4.0"],
