@@ -1,12 +1,13 @@
 """Remove runs of lines that repeat across a corpus.
 
-Two kinds of runs are looked for:
+Three kinds of runs are looked for:
 
 - passages: from every line on, and up to every line, the fewest whole lines that have 50 words.
   They depend on their own lines alone, and together they cover every repeated passage of whole
   lines with 50 words or more, whatever stands around it;
 - shorter runs: a hash rolls over the lines of each text, and a run ends where the hash is lower
-  than at the lines beside it. Borders thus depend on the lines nearby alone.
+  than at the lines beside it. Borders thus depend on the lines nearby alone;
+- stretches of one line repeated in a row, of which the first line stays.
 Of runs that occur more than once, anywhere, the first stays, and the others go if their bytes are the same.
 """
 
@@ -80,6 +81,22 @@ def passages(data: np.ndarray, offsets: np.ndarray, lines: Lines) -> tuple[np.nd
     return text[start], start - own, stop - own, fp.mixed(run_hashes(lines.hashes, start, stop) + np.uint64(1))
 
 
+def stretches(data: np.ndarray, offsets: np.ndarray, lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, second line, and line after the last of each stretch of equal lines; blank lines and a few bytes don't count."""
+    n = len(lines.begins)
+    new = np.r_[True, lines.hashes[1:] != lines.hashes[:-1]][:n]
+    new[lines.first[:-1][np.diff(lines.first) > 0]] = True
+    start = np.flatnonzero(new)
+    stop = np.r_[start[1:], n][: len(start)]
+    filled = np.r_[0, np.cumsum(fp.SPACED[data])]
+    begins, ends = lines.begins[start], lines.ends[stop - 1]
+    able = (stop - start > 1) & (ends - begins >= LEAST_BYTES) & (filled[ends] > filled[begins])
+    start, stop = start[able], stop[able]
+    text = np.searchsorted(offsets, lines.begins[start], "right") - 1
+    own = lines.first[text]
+    return text, start + 1 - own, stop - own
+
+
 def runs_of_lines(data: np.ndarray, offsets: np.ndarray, lines: Lines) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each text the first lines, the lines after the last, and the hashes of its runs that may be removed."""
     whole, first, begins, ends = lines.hashes, lines.first, lines.begins, lines.ends
@@ -101,7 +118,7 @@ def runs_of_lines(data: np.ndarray, offsets: np.ndarray, lines: Lines) -> Iterat
 
 
 def _runs(rows: DataFrame) -> DataFrame:
-    """``place, start, stop, hash`` of all runs in ``place, text``."""
+    """``place, start, stop, hash`` of all runs in ``place, text``; without a hash, each line equals the one before it."""
     names = ["place", "start", "stop", "hash"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,9 +128,12 @@ def _runs(rows: DataFrame) -> DataFrame:
                 start, stop, hashes = (list(x) for x in zip(*runs_of_lines(data, offsets, lines)))
                 short = np.repeat(np.arange(len(start)), [len(x) for x in start]), *map(np.concatenate, (start, stop, hashes))
                 text, start, stop, hashes = (np.concatenate(x) for x in zip(short, passages(data, offsets, lines)))
+                in_row = stretches(data, offsets, lines)
+                text, start, stop = (np.concatenate(x) for x in zip((text, start, stop), in_row))
+                hashes = pa.concat_arrays([pa.array(hashes.view(np.int64)), pa.nulls(len(in_row[0]), pa.int64())])
                 yield pa.RecordBatch.from_arrays([
                     b.column("place").slice(row, len(offsets) - 1).take(pa.array(text)), pa.array(start.astype(np.int32)),
-                    pa.array(stop.astype(np.int32)), pa.array(hashes.view(np.int64))], names)
+                    pa.array(stop.astype(np.int32)), hashes], names)
 
     return rows.mapInArrow(run, f"place {rows.schema['place'].dataType.simpleString()}, start int, stop int, hash long")
 
@@ -141,9 +161,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     rows = with_place(docs)
     runs = store(_runs(rows.select("place", "row.text")), "line-runs")
-    again = runs.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("place", "start")).alias("first")).where("n > 1")
+    again = runs.where("hash is not null").groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("place", "start")).alias("first")).where("n > 1")
     later = runs.join(again.select("hash", "first"), "hash").where(F.struct("place", "start") != F.col("first"))
-    copies = store(_joined(later.select("place", "start", "stop", "first")), "repeated-runs")
+    in_row = runs.where("hash is null").withColumn("first", F.struct("place", (F.col("start") - 1).alias("start")))
+    found = ["place", "start", "stop", "first"]
+    copies = store(_joined(later.select(found).unionByName(in_row.select(found))), "repeated-runs")
 
     # Compare the bytes: each copy with the lines it repeats.
     originals = copies.select("source").distinct().select("source.place", "source.start", "source.stop", "source", F.lit(True).alias("kept"))

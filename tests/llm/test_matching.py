@@ -88,6 +88,14 @@ def test_passages_of_short_lines_go_whole(spark):
     assert set(lines) == {x for t in texts for x in t.split("\n")}
 
 
+def test_lines_repeated_in_a_row_stay_once(spark):
+    texts = ["\n".join([f"start {k}", *[f"Read thing {k}."] * 12, f"end {k}"]) for k in range(5)] + ["a" + "\n" * 90 + "b", "x\nx\nx\ny"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.cut_lines) for r in linechunks.drop_repeated_lines(docs).collect()}
+    assert [got[k] for k in range(5)] == [(f"start {k}\nRead thing {k}.\nend {k}", 11) for k in range(5)]
+    assert [got[k] for k in (5, 6)] == [(texts[k], 0) for k in (5, 6)]
+
+
 def test_licenses_are_found_anywhere_in_a_text(spark):
     notice = licenses.NOTICES
     texts = [prose(1, 50) + f" {notice['MIT']}. " + prose(2, 50), notice["GPL-3.0"].upper(), notice["Apache-2.0"] + "\n" + notice["CC-BY-4.0"],
