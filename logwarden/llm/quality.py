@@ -1,8 +1,8 @@
 """Quality rules whose limits follow the corpus.
 
 Each text gets a few measures, all from built-in functions. One quantile sketch
-per language, source and measure summarises the corpus; sketches merge, so small
-sources are judged by their language, and small languages by the whole corpus.
+per language, source and measure summarises the corpus; sketches merge, so sources
+are judged by their language too, and small languages by the whole corpus.
 A document is kept if none of its measures lies far above what is usual for
 documents like it.
 """
@@ -84,26 +84,32 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         share(F.col("_of.words.echoes"), n).alias("echo_share"), share(chars, n).alias("mean_word"))
 
 
-def limits(measured: DataFrame, least: int = 500, width: float = 8.0) -> DataFrame:
+def limits(measured: DataFrame, half: int = 500, width: float = 8.0) -> DataFrame:
     """For each ``lang`` and ``source`` the upper limit of each measure.
 
-    The limit lies above the median by ``width`` times the distance between the
+    A limit lies above the median by ``width`` times the distance between the
     median and the tenth percentile: the lower half of a group tells its normal
-    spread even where much of the upper half is junk. Groups of fewer than ``least``
-    documents take the sketch of their language, or else that of all documents.
+    spread even where much of the upper half is junk. The limit of a language moves
+    from that of all documents to its own as it grows, and lies midway at ``half``
+    documents. A source moves likewise from its language's limit to its own, but only to
+    a stricter one: a source that is mostly junk doesn't make junk usual.
     """
     groups = store(measured.where("not base_failed").groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]), "quality-sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
-    langs, corpus = groups.groupBy("lang").agg(*merged).alias("l"), groups.agg(*merged).alias("c")
-    g = groups.alias("g")
-    chosen = g.join(langs, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(F.broadcast(corpus)).select(
-        "g.lang", "g.source", *[F.when(F.col("g.n") >= least, F.col(f"g.{m}")).when(
-            F.col("l.n") >= least, F.col(f"l.{m}")).otherwise(F.col(f"c.{m}")).alias(m) for m in MEASURES])
-    at = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
-    return store(chosen.select("lang", "source", *[
-        (at(m, 0.5) + F.greatest(F.lit(margin), width * (at(m, 0.5) - at(m, 0.1)))).alias(f"most_{m}")
-        for m, margin in MEASURES.items()]), "quality-limits")
+
+    def own(sketches: DataFrame, *keys: str) -> DataFrame:
+        at = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
+        return sketches.select(*keys, (F.col("n") / (F.col("n") + half)).alias("weight"), *[
+            (at(m, 0.5) + F.greatest(F.lit(margin), width * (at(m, 0.5) - at(m, 0.1)))).alias(m)
+            for m, margin in MEASURES.items()])
+
+    g, c = own(groups, "lang", "source").alias("g"), own(groups.agg(*merged)).alias("c")
+    langs = own(groups.groupBy("lang").agg(*merged), "lang").alias("l")
+    toward = lambda wide, m, of: F.col(wide) + F.col(f"{of}.weight") * (F.col(f"{of}.{m}") - F.col(wide))
+    usual = langs.join(F.broadcast(c)).select("l.lang", *[toward(f"c.{m}", m, "l").alias(m) for m in MEASURES]).alias("u")
+    return store(g.join(usual, F.col("g.lang").eqNullSafe(F.col("u.lang"))).select("g.lang", "g.source", *[
+        F.least(F.col(f"u.{m}"), toward(f"u.{m}", m, "g")).alias(f"most_{m}") for m in MEASURES]), "quality-limits")
 
 
 def judge(measured: DataFrame, found: DataFrame) -> DataFrame:

@@ -69,6 +69,17 @@ def test_quality_limits_follow_the_corpus(spark, docs):
     assert not kept[44] and not kept[49]
 
 
+def test_a_source_of_mostly_junk_does_not_make_junk_usual(spark, docs):
+    # Made-up junk: prose with signs behind every word, most of a source of its own.
+    from tests.llm.conftest import prose
+    texts = [prose(600 + k, 60) for k in range(20)]
+    made = [(2000 + k, t.replace(" ", "!! ") if k < 12 else t, "en", "junk") for k, t in enumerate(texts)]
+    both = docs.select("doc_id", "text", "lang", "source").union(spark.createDataFrame(made, "doc_id long, text string, lang string, source string"))
+    measured = quality.measure(both)
+    kept = {r.doc_id: r.kept for r in quality.judge(measured, quality.limits(measured, 5)).collect()}
+    assert [kept[2000 + k] for k in range(20)] == [False] * 12 + [True] * 8
+
+
 def test_shards_are_contiguous_and_even(docs, rows):
     size = F.octet_length("text") + 1
     for table in (docs, docs.where("doc_id % 2 = 0"), docs.select("*", F.lit(5).alias("slot"))):
