@@ -2,10 +2,10 @@
 
 A text is cut into windows that overlap by half, each twice as long as the longest
 notice, so every notice lies whole in some window. The hashes of a window's three-word shingles fall into
-512 bands, and the lowest of each band is a key by which notices are looked
+bands, and the lowest of each band is a key by which notices are looked
 up. A notice of ``n`` shingles in a window of ``w`` is missed with a chance of at most
-``(w / 512 / 2) ** n``: with 512 bands, 24 shingles to a window and the shortest
-notices of 3, about one in 80,000, and less for each shingle more. What is found counts only if the
+``(w / bands / 2) ** n``. There are over 20 bands to each shingle of a window, so for the shortest
+notices of 3 this is about one in 80,000, and less for each shingle more. What is found counts only if the
 window holds every shingle of the notice.
 """
 
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from logwarden.llm.tables import let, store, with_place
 
 SHINGLE = 3
-BAND_BITS = 9
 
 #: Common license notices.
 NOTICES = {
@@ -33,9 +32,44 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
 }
 
+_FSF = "as published by the Free Software Foundation"
+_CC = {"BY": ["Attribution"], "BY-SA": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+       "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivative Works"],
+       "BY-NC": ["Attribution-NonCommercial", "Attribution-Non-Commercial"],
+       "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike", "Attribution-Non-Commercial-Share Alike"],
+       "BY-NC-ND": ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"]}
+
+#: What standard file headers and full license texts always hold: the words that name the license, its title, or its
+#: first sentence. Parts are enough, so a header or text is found whatever is left out or filled in around them.
+HEADERS = [
+    *[(f"{short}-{version}", f"GNU {name} {words}")
+      for short, name, versions in [("GPL", "General Public License", ["2", "3"]), ("LGPL", "Lesser General Public License", ["2.1", "3"]),
+                                    ("LGPL", "Library General Public License", ["2"]), ("AGPL", "Affero General Public License", ["3"])]
+      for v in versions for version in [v if "." in v else f"{v}.0"]
+      for words in [f"{_FSF}, either version {v}", f"{_FSF}, version {v}", f"version {v} {_FSF}", f"version {v} only", f"version {v} or later"]],
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("AGPL-3.0", "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    *[(f"CC-{short}-{v}", f"{words} {v}") for short, names in _CC.items() for v in ("1.0", "2.0", "2.5", "3.0", "4.0")
+      for words in [*[f"Creative Commons {name}" for name in names], f"creativecommons.org/licenses/{short}", f"under CC {short}"]],
+]
+
 
 def notices(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(NOTICES.items()), "license string, text string")
+    """``license, text`` of all notices; a license may have several."""
+    return spark.createDataFrame([*NOTICES.items(), *HEADERS], "license string, text string")
 
 
 def shingles(text: Column) -> Column:
@@ -46,9 +80,9 @@ def shingles(text: Column) -> Column:
                                                 lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(SHINGLE)]))))
 
 
-def band_keys(hashes: Column) -> Column:
-    """The lowest hash in each band; a hash's leading bits tell its band."""
-    band = lambda h: F.shiftrightunsigned(h, 64 - BAND_BITS)
+def band_keys(hashes: Column, bits: int) -> Column:
+    """The lowest hash in each of ``2 ** bits`` bands; a hash's leading bits tell its band."""
+    band = lambda h: F.shiftrightunsigned(h, 64 - bits)
     return let(F.sort_array(hashes), lambda s: F.filter(
         s, lambda h, i: (i == 0) | (band(h) != band(F.coalesce(F.get(s, i - 1), F.lit(0))))))
 
@@ -59,17 +93,20 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     ``templates`` has ``license`` and ``text``; those of under three words are never found. Null and
     empty texts have no licenses. A column named ``licenses`` is replaced.
     """
-    known = store(templates.select("license", F.array_distinct(shingles(F.col("text"))).alias("of_notice")), "notices")
-    step = known.agg(F.max(F.size("of_notice"))).first()[0] or 1
-    keys = store(known.select("license", F.explode(band_keys(F.col("of_notice"))).alias("key")), "notice-keys")
+    known = store(templates.select("license", let(shingles(F.col("text")), lambda h: F.struct(
+        F.size(h).alias("length"), F.array_distinct(h).alias("of_notice"))).alias("n")).select("license", "n.*").where(
+            "length > 0").withColumn("notice", F.xxhash64("license", "of_notice")), "notices")
+    step = known.agg(F.max("length")).first()[0] or 1  # repeated shingles take room in a window too
+    bits = (128 * step // 3 - 1).bit_length()
+    keys = store(known.select("notice", F.explode(band_keys(F.col("of_notice"), bits)).alias("key")), "notice-keys")
 
     rows = with_place(docs)
     starts = lambda h: F.when(F.size(h) > 0, F.sequence(F.lit(0), F.size(h) - 1, F.lit(step)))
     windows = let(shingles(F.col("row.text")), lambda h: F.transform(starts(h), lambda at: F.struct(
         at.alias("at"), band_keys(F.filter(F.transform(F.sequence(at, at + 2 * step - 1), lambda i: F.get(h, i)),
-                                           lambda x: x.isNotNull())).alias("keys"))))
+                                           lambda x: x.isNotNull()), bits).alias("keys"))))
     cut = rows.select("place", F.explode(windows).alias("w")).select("place", "w.at", F.explode("w.keys").alias("key"))
-    met = store(cut.join(keys, "key").select("place", "at", "license").distinct().join(known, "license"), "notice-candidates")
+    met = store(cut.join(keys, "key").select("place", "at", "notice").distinct().join(known, "notice"), "notice-candidates")
 
     by_text = met.groupBy("place").agg(F.collect_list(F.struct("at", "license", "of_notice")).alias("met"))
     held = lambda h, m: F.size(F.array_intersect(m["of_notice"], F.slice(h, m["at"] + 1, 2 * step)))

@@ -103,3 +103,20 @@ def test_licenses_are_found_anywhere_in_a_text(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.licenses for r in licenses.find_licenses(docs, licenses.notices(spark)).collect()}
     assert [got[k] for k in range(8)] == [["MIT"], ["GPL-3.0"], ["Apache-2.0", "CC-BY-4.0"], [], [], [], [], ["GPL-2.0"]]
+
+
+def test_standard_headers_and_long_notices_are_found(spark):
+    texts = {
+        "GPL-3.0": "it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or",
+        "LGPL-2.1": "modify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of",
+        "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided",
+        "CC-BY-SA-3.0": "under a Creative Commons Attribution-ShareAlike 3.0 Unported License"}
+    docs = spark.createDataFrame([(k, f"{prose(1, 40)} {t} {prose(2, 40)}") for k, t in texts.items()], "doc_id string, text string")
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(docs, licenses.notices(spark)).collect()}
+    assert got == {k: [k] for k in texts}
+    # A notice with many repeated shingles is longer than the number of its different ones.
+    long = "free for all " * 20 + "and for ever"
+    docs = spark.createDataFrame([(k, f"{prose(3, k)} {long}") for k in range(1, 30)], "doc_id long, text string")
+    found = licenses.find_licenses(docs, spark.createDataFrame([("Long", long)], "license string, text string"))
+    assert found.where("size(licenses) = 1").count() == 29
