@@ -8,10 +8,11 @@ take-ordered, so no task ever holds more than k rows per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.scalars import is_night
+from ..functions.scalars import is_night, micros
+from .rolling import STRETCH_US
 
 
 def _counts_map(df: DataFrame, key: str, value: str = "n") -> Column:
@@ -239,26 +240,55 @@ def recent_anomalies(anomalies: DataFrame) -> DataFrame:
 
 def password_spray_candidates(events: DataFrame, window: str = "10 minutes", slide: str = "5 minutes",
                               min_users: int = 5) -> DataFrame:
-    """Addresses failing to log in as many different users within one time window.
+    """Addresses failing to log in as many different users within any span of ``window``.
 
     Password spraying tries a few passwords against many accounts, so it shows as
     one address with authentication failures for many distinct user names in a
-    short span, across Linux and Windows alike. Windows overlap: a burst no longer
-    than ``window`` less ``slide`` lies whole in at least one of them. Failures are
-    first reduced to one row per (address, window, user, source) and then counted
-    per (address, window); both steps aggregate partially before their shuffle.
+    short span, across Linux and Windows alike. The users of the ``window`` up to each
+    failure are counted, so no burst is missed; of the spans that end in the same
+    ``slide``, the one with the most users is reported, without its start and with its end.
+
+    A failure adds its user until the same user's next failure, or until ``window`` has passed, so the
+    count is a running sum. It runs within (address, stretch of time), with the
+    failures that still count carried over from the stretch before.
     """
+    length = lambda text: F.expr(f"unix_micros(timestamp_micros(0) + interval {text})")
+    span, step = length(window), length(slide)
+    stretch = F.greatest(span, F.lit(STRETCH_US))
+    part = lambda at, of: F.floor(at / of).cast("bigint")
+    us, end = F.col("_us"), F.col("_end")
     fails = events.filter((F.col("event_type") == "auth_failure") & F.col("src_ip").isNotNull()
                           & F.col("user").isNotNull() & (F.col("user") != "")
                           & F.col("timestamp").isNotNull())
-    per_user = (fails.groupBy("src_ip", F.window("timestamp", window, slide).alias("w"), "user", "source")
-                .agg(F.count("*").alias("n")))
-    per_window = (per_user.groupBy("src_ip", "w")
-                  .agg(F.count_distinct("user").alias("distinct_users"), F.sum("n").alias("failures"),
-                       F.sort_array(F.collect_set("source")).alias("sources")))
-    return (per_window.filter(F.col("distinct_users") >= min_users)
-            .select("src_ip", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "distinct_users",
-                    F.col("failures").cast("bigint").alias("failures"),
+    per_time = (fails.select("src_ip", "user", "source", micros(F.col("timestamp")).alias("_us"))
+                .groupBy("src_ip", "user", "source", "_us").agg(F.count("*").alias("_n")))
+
+    own = part(us, stretch)
+    seen = (per_time.groupBy("src_ip", "user", "_us").agg(F.sum("_n").alias("_n"))
+            .withColumn("_stretch", F.explode(F.sequence(own, part(us + span, stretch))))
+            .withColumn("_own", F.col("_stretch") == own))
+    following = F.lead("_us").over(Window.partitionBy("src_ip", "_stretch", "user").orderBy("_us"))
+    entry = lambda at, users, n, counts: F.struct(at.alias("_at"), F.lit(users).alias("_users"),
+                                                  n.alias("_fails"), counts.alias("_own"))
+    none, no = F.lit(0).cast("bigint"), F.lit(False)
+    entries = F.array(entry(us, 1, F.col("_n"), F.col("_own")), entry(F.col("_until"), -1, none, no),
+                      entry(us + span, 0, -F.col("_n"), no))
+    running = Window.partitionBy("src_ip", "_stretch").orderBy("_at").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    counted = (seen.withColumn("_until", F.least(us + span, following))
+               .select("src_ip", "_stretch", F.explode(entries).alias("_e")).select("src_ip", "_stretch", "_e.*")
+               .select("src_ip", "_own", "_at", F.sum("_users").over(running).alias("_users"),
+                       F.sum("_fails").over(running).alias("_fails")))
+    most = (counted.filter(F.col("_own") & (F.col("_users") >= min_users))
+            .groupBy("src_ip", part(F.col("_at"), step).alias("_slide"))
+            .agg(F.max(F.struct("_users", "_fails", (-F.col("_at")).alias("_before"))).alias("_m"))
+            .select("src_ip", F.col("_m._users").alias("distinct_users"), (-F.col("_m._before")).alias("_end")))
+
+    reach = most.withColumn("_slide", F.explode(F.sequence(part(end - span, step), part(end, step))))
+    return (reach.join(per_time.withColumn("_slide", part(us, step)), ["src_ip", "_slide"])
+            .filter((us > end - span) & (us <= end)).groupBy("src_ip", "_end", "distinct_users")
+            .agg(F.sum("_n").cast("bigint").alias("failures"), F.sort_array(F.collect_set("source")).alias("sources"))
+            .select("src_ip", F.timestamp_micros(end - span).alias("window_start"),
+                    F.timestamp_micros(end).alias("window_end"), "distinct_users", "failures",
                     F.array_join("sources", ",").alias("sources"))
             .orderBy(F.desc("distinct_users"), "src_ip", "window_start"))

@@ -26,18 +26,23 @@ def _events():
 def test_password_spray_candidates(spark):
     rows = _events()
     got = reports.password_spray_candidates(spark.createDataFrame(rows, SCHEMA), "10 minutes", "5 minutes", 5)
-    groups: dict = {}
-    for _, t, src, et, ip, user in rows:
-        if et != "auth_failure" or ip is None or not user or t is None:
-            continue
-        latest = t.replace(minute=t.minute - t.minute % 5, second=0)
-        for start in (latest, latest - dt.timedelta(minutes=5)):
-            g = groups.setdefault((ip, start), {"users": set(), "n": 0, "src": set()})
-            g["users"].add(user)
-            g["n"] += 1
-            g["src"].add(src)
-    want = sorted((ip, s, s + dt.timedelta(minutes=10), len(g["users"]), g["n"], ",".join(sorted(g["src"])))
-                  for (ip, s), g in groups.items() if len(g["users"]) >= 5)
+    fails = [(ip, t, user, src) for _, t, src, et, ip, user in rows if et == "auth_failure" and ip and user and t]
+    best: dict = {}
+    for ip, end, _, _ in fails:
+        start = end - dt.timedelta(minutes=10)
+        held = [f for f in fails if f[0] == ip and start < f[1] <= end]
+        users, slide = len({f[2] for f in held}), end.replace(minute=end.minute - end.minute % 5, second=0)
+        found = (users, len(held), start - T0), (ip, start, end, users, len(held), ",".join(sorted({f[3] for f in held})))
+        if users >= 5:
+            best[ip, slide] = min(best.get((ip, slide), found), found, key=lambda x: (-x[0][0], -x[0][1], x[0][2]))
+    want = sorted(x[1] for x in best.values())
     assert sorted(tuple(r) for r in got.collect()) == want
     ordered = [r["distinct_users"] for r in got.collect()]
     assert ordered == sorted(ordered, reverse=True)
+
+
+def test_password_spray_bursts_lie_anywhere(spark):
+    rows = [(m, T0 + dt.timedelta(minutes=m), "linux", "auth_failure", "10.0.0.1", f"u{m}") for m in (3, 5, 7, 9, 11)]
+    rows += [(m, T0 + dt.timedelta(minutes=m), "linux", "auth_failure", "10.0.0.2", f"u{m}") for m in (55, 57, 59, 61, 63)]
+    got = reports.password_spray_candidates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.src_ip, r.distinct_users, r.failures) for r in got] == [("10.0.0.1", 5, 5), ("10.0.0.2", 5, 5)]
