@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm import decontaminate, jaccard, licenses, linechunks, mixing, quality, sharding, tokenfile
+from logwarden.llm import decontaminate, jaccard, languages, licenses, linechunks, mixing, phrases, quality, sharding, spelling, tokenfile
 from logwarden.llm.tables import store, word_count
 from logwarden.session import new_run_dir
 
@@ -79,3 +79,21 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Names of the license notices that each document holds."""
     return licenses.find_licenses(table(spark, folder, "documents"), licenses.notices(spark)).select(
         "doc_id", "licenses", (F.size("licenses") > 0).alias("licensed"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent near spelling of every longer word, and the spelling these lead to."""
+    return spelling.spelling_variants(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words stand together most unusually often."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every text, told by a model that never saw a fixed quarter of the documents."""
+    docs = table(spark, folder, "documents")
+    model = languages.fit_languages(docs.where(~languages.held_out("doc_id")).select("doc_id", "text", "lang"))
+    found = languages.predict_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", languages.held_out("doc_id").alias("held_out"), "lang_pred", "score")

@@ -69,12 +69,12 @@ def _sums(letters: np.ndarray) -> np.ndarray:
 class Filter:
     """Where words of each length have their blocks, and the blocks of some regions."""
 
-    def __init__(self, counts: dict[int, int]):
+    def __init__(self, counts: dict[int, int], region: int = REGION_BLOCKS):
         self.blocks = np.ones(LONG + 1, np.uint64)
         for size, n in counts.items():
             self.blocks[size] = n // WORDS_PER_BLOCK + 1
         self.first = np.r_[np.uint64(0), np.cumsum(self.blocks)[:-1]]
-        self.regions = int(self.blocks.sum()) // REGION_BLOCKS + 1
+        self.region, self.regions = region, int(self.blocks.sum()) // region + 1
         self.start, self.bits = 0, np.empty((0, 8), np.uint64)
 
     def places(self, sums: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +99,8 @@ def _region_bits(found: Filter):
     """Makes the blocks of one region from the places of its words."""
     def build(key: tuple, table: pa.Table) -> pa.Table:
         block, h = (table.column(c).to_numpy().view(np.uint64) for c in ("block", "h"))
-        bits = np.zeros((REGION_BLOCKS, 8), np.uint64)
-        own = (block % np.uint64(REGION_BLOCKS)).astype(np.int64)
+        bits = np.zeros((found.region, 8), np.uint64)
+        own = (block % np.uint64(found.region)).astype(np.int64)
         for k in range(BITS):
             bit = (h >> np.uint64(64 - 9 * (k + 1))) & np.uint64(511)
             np.bitwise_or.at(bits, (own, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
@@ -114,7 +114,7 @@ def _word_places(words: DataFrame, found: Filter) -> DataFrame:
         for b in batches:
             for _, letters in _by_length(b.column("word")):
                 block, h = found.places(_sums(letters).sum(1, dtype=np.uint64), letters.shape[1])
-                yield pa.RecordBatch.from_arrays([pa.array((block // np.uint64(REGION_BLOCKS)).astype(np.int32)), pa.array(
+                yield pa.RecordBatch.from_arrays([pa.array((block // np.uint64(found.region)).astype(np.int32)), pa.array(
                     block.view(np.int64)), pa.array(h.view(np.int64))], ["region", "block", "h"])
 
     return words.select("word").mapInArrow(run, "region int, block long, h long")
@@ -145,22 +145,25 @@ def _edits(letters: np.ndarray, alphabet: np.ndarray, found: Filter) -> Iterator
         yield row, letters[row][keep].reshape(len(row), size - 1)
 
 
-def near_words(words: DataFrame) -> DataFrame:
-    """``word, n, other, other_n`` for each word and each near word, from ``word, n``."""
-    sizes = words.groupBy(F.least(F.length("word"), F.lit(LONG)).alias("size")).count().collect()
+def near_words(words: DataFrame, region: int = REGION_BLOCKS, at_once: int = PASS_REGIONS) -> DataFrame:
+    """``word, n, other, other_n`` for each word and each near word, from ``word, n``.
+
+    Each pass broadcasts ``at_once`` regions of the filters, of ``region`` blocks each.
+    """
+    counts = {r["size"]: r["count"] for r in words.groupBy(F.least(F.length("word"), F.lit(LONG)).alias("size")).count().collect()}
     alphabet = np.array(sorted(ord(r[0]) for r in words.select(F.explode(F.array_distinct(F.split("word", "")))).distinct()
                                .collect() if r[0]), np.uint8)  # at most 90 letters
-    plan = Filter({r["size"]: r["count"] for r in sizes})
+    plan = Filter(counts, region)
     regions = store(_word_places(words, plan).groupBy("region").applyInArrow(_region_bits(plan), "region int, bits binary"),
                     "word-filters")
     pairs = None
-    for start in range(0, plan.regions, PASS_REGIONS):
-        part = Filter({r["size"]: r["count"] for r in sizes})
-        part.start = start * REGION_BLOCKS
-        part.bits = np.zeros((min(PASS_REGIONS, plan.regions - start) * REGION_BLOCKS, 8), np.uint64)
-        for r in regions.where(F.col("region").between(start, start + PASS_REGIONS - 1)).toLocalIterator():
-            at = (r.region - start) * REGION_BLOCKS
-            part.bits[at: at + REGION_BLOCKS] = np.frombuffer(r.bits, np.uint64).reshape(-1, 8)
+    for start in range(0, plan.regions, at_once):
+        part = Filter(counts, region)
+        part.start = start * region
+        part.bits = np.zeros((min(at_once, plan.regions - start) * region, 8), np.uint64)
+        for r in regions.where(F.col("region").between(start, start + at_once - 1)).toLocalIterator():
+            at = (r.region - start) * region
+            part.bits[at: at + region] = np.frombuffer(r.bits, np.uint64).reshape(-1, 8)
         handle = words.sparkSession.sparkContext.broadcast(part)
 
         def run(batches: Iterator[pa.RecordBatch], handle=handle) -> Iterator[pa.RecordBatch]:
