@@ -53,14 +53,14 @@ class Words:
     ends: np.ndarray
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Row number, bytes and text offsets of runs of whole texts of about ``BLOCK_BYTES``; null counts as empty."""
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Row number, bytes and text offsets of runs of whole texts of about ``size`` bytes; null counts as empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield row, data[offsets[row]: offsets[end]], offsets[row: end + 1] - offsets[row]
         row = end
 

@@ -6,7 +6,9 @@ words: two for most, more where all of these are so frequent that their suffixes
 the memory of a task. Each group of prefixes then gets its own subtree, built by one sort, and the count of
 every node is the total of the leaves below it.
 
-Words are told apart by 64-bit hashes; ties between them never reach the results, as words of equal hash raise an error.
+Suffixes end early where no frequent phrase can go on: at rare words, and at pairs of words that are rare
+together. Bitmaps tell these; a bitmap that is too small for a corpus only leaves more suffixes in.
+Words are told apart by 64-bit hashes. Two words of equal hash raise an error, so they can't spoil a count.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ ENDS = np.isin(_bytes, [ord(c) for c in ".,;:!?\n\v\f\r"])
 INSIDE = ~(ENDS | np.isin(_bytes, [9, 32]))
 #: Suffixes that one task holds at once.
 BUDGET = 1 << 21
+BLOCK = 1 << 23
+#: Pairs of words are counted in 2**32 slots, so many in one task.
+SLOTS = 1 << 24
 
 
 def _corpus(docs: DataFrame) -> DataFrame:
@@ -46,7 +51,7 @@ def word_counts(corpus: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for lang, texts in _by_lang(b):
-                for _, data, offsets in fp.blocks(texts):
+                for _, data, offsets in fp.blocks(texts, BLOCK):
                     w = fp.words(data, offsets, INSIDE)
                     hashes, at, n = np.unique(w.hashes, return_index=True, return_counts=True)
                     if not len(at):
@@ -67,92 +72,142 @@ def _key(lang: str, hashes: np.ndarray) -> np.ndarray:
     return fp.mixed(hashes + np.uint64(int.from_bytes(lang.encode()[-8:], "little") * fp.ORDER % 2**64))
 
 
-class Frequent:
-    """Which words may be part of a frequent phrase, and which are heavy: a bitmap and a short list."""
+class Bitmap:
+    """A set of 64-bit keys by their leading bits: it holds all that were put in, and perhaps a few more."""
 
-    def __init__(self, bits: int):
-        self.shift = np.uint64(64 - bits)
-        self.map = np.zeros(1 << bits - 3, np.uint8)
-        self.heavy = np.empty(0, np.uint64)
+    def __init__(self, keys: DataFrame):
+        """From a column ``key``. The size follows the number of keys up to 64 MB."""
+        bits = int(np.clip(np.ceil(np.log2(16 * max(keys.count(), 1))), 16, 29))
+        self.shift, self.map = np.uint64(64 - bits), np.zeros(1 << bits - 3, np.uint8)
+        part = 1 << max(bits - 10, 3)
+        slot = F.shiftrightunsigned("key", 64 - bits)
+        for r in keys.groupBy(F.floor(slot / part).alias("part")).agg(F.collect_set((slot % part).cast("int")).alias("at")).toLocalIterator():
+            own = np.zeros(part, np.uint8)
+            own[r["at"]] = 1
+            self.map[r.part * part >> 3: (r.part + 1) * part >> 3] = np.packbits(own, bitorder="little")
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
         slot = (keys >> self.shift).astype(np.int64)
         return self.map[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
 
 
-def frequent_words(words: DataFrame, least: int, budget: int) -> Frequent:
-    """The filter of the words that occur ``least`` times or more.
+def word_keys(words: DataFrame) -> DataFrame:
+    """``key`` of each row of ``lang, hash``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            langs = b.column("lang").dictionary_encode()
+            hashes, of = b.column("hash").to_numpy().view(np.uint64), np.asarray(langs.indices)
+            keys = np.zeros(len(b), np.uint64)
+            for k, lang in enumerate(langs.dictionary.to_pylist()):
+                keys[of == k] = _key(lang, hashes[of == k])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
 
-    Its size follows their number up to 64 MB; when fuller it only lets more rare words through.
-    Heavy words occur over ``budget`` times, so a corpus has at most one for each ``budget`` of its words.
-    """
-    often = words.where(F.col("n") >= least)
-    bits = int(np.clip(np.ceil(np.log2(16 * max(often.count(), 1))), 16, 29))
-    found = Frequent(bits)
-    part = 1 << max(bits - 10, 3)
+    return words.select("lang", "hash").mapInArrow(run, "key long")
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for lang in b.column("lang").unique().to_pylist():
-                own = b.filter(pa.array([x == lang for x in b.column("lang").to_pylist()]))
-                keys = _key(lang, own.column("hash").to_numpy().view(np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array((keys >> found.shift).astype(np.int64)), pa.array(keys.view(np.int64)),
-                                                  own.column("n")], ["slot", "key", "n"])
-
-    slots = store(often.select("lang", "hash", "n").mapInArrow(place, "slot long, key long, n long"), "frequent-words")
-    bitmap = slots.groupBy(F.floor(F.col("slot") / part).alias("part")).agg(F.collect_set((F.col("slot") % part).cast("int")).alias("at"))
-    for r in bitmap.toLocalIterator():
-        own = np.zeros(part, np.uint8)
-        own[r["at"]] = 1
-        found.map[r.part * part >> 3: (r.part + 1) * part >> 3] = np.packbits(own, bitorder="little")
-    found.heavy = np.sort(np.array([r.key for r in slots.where(F.col("n") > budget).select("key").collect()], np.int64).view(np.uint64))
-    return found
-
-
-def _suffixes(data: np.ndarray, offsets: np.ndarray, lang: str, frequent: Frequent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct suffixes of two words or more as word hashes (0 beyond the end), how often each occurs, and the hash of its prefix."""
+
+def _pairs(data: np.ndarray, offsets: np.ndarray, lang: str, known: Bitmap) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and keys of all words, the key of each word with the next one, and whether both are frequent and in one piece."""
     w = fp.words(data, offsets, INSIDE)
-    n = len(w.hashes)
     keys = _key(lang, w.hashes)
-    ends = np.r_[0, np.cumsum(ENDS[data])]
+    ends = np.r_[0, np.cumsum(ENDS[data])][w.begins]
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(w.first))
-    known = frequent.holds(keys)
-    # The next word continues a phrase if it is in the same piece and both words are frequent enough.
-    on = np.r_[(ends[w.begins[1:]] == ends[w.begins[:-1]]) & (text[1:] == text[:-1]) & known[1:] & known[:-1], False][:n]
-    start = np.flatnonzero(on)
+    often = known.holds(keys)
+    on = np.r_[(ends[1:] == ends[:-1]) & (text[1:] == text[:-1]) & often[1:] & often[:-1], False][: len(keys)]
+    return w.hashes, keys, fp.mixed(fp.mixed(keys) * np.uint64(3) + np.r_[w.hashes[1:], np.uint64(0)][: len(keys)]), on
+
+
+def frequent_pairs(corpus: DataFrame, known: Bitmap, least: int) -> DataFrame:
+    """``key`` of the slots of all pairs of words that occur ``least`` times or more."""
+    handle = corpus.sparkSession.sparkContext.broadcast(known)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for lang, texts in _by_lang(b):
+                for _, data, offsets in fp.blocks(texts, BLOCK):
+                    _, _, pair, on = _pairs(data, offsets, lang, handle.value)
+                    slots, n = np.unique(pair[on] >> np.uint64(32), return_counts=True)
+                    part = (slots // SLOTS).astype(np.int64)
+                    own, first = np.unique(part, return_index=True)
+                    cut = list(zip(first, np.r_[first[1:], len(part)]))
+                    # Steps between sorted slots are small numbers, and so are most counts.
+                    yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([_squeezed(
+                        np.diff(slots[i:j] % SLOTS, prepend=np.uint64(0)).astype(np.uint32), n[i:j].astype(np.uint32)) for i, j in cut], pa.binary())],
+                        ["part", "packed"])
+
+    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots, total, waiting = np.empty(0, np.int64), np.empty(0, np.int64), []
+
+        def summed() -> tuple[np.ndarray, np.ndarray]:
+            every = np.concatenate([slots, *(np.cumsum(steps, dtype=np.int64) for steps, _ in waiting)])
+            own, at = np.unique(every, return_inverse=True)
+            return own, np.bincount(at, np.concatenate([total, *(n for _, n in waiting)]), len(own)).astype(np.int64)
+
+        for b in batches:
+            for packed in b.column("packed").to_pylist():
+                waiting.append(np.frombuffer(_unsqueezed(packed), np.uint32).reshape(2, -1))
+                if sum(w.shape[1] for w in waiting) > BUDGET:
+                    (slots, total), waiting = summed(), []
+        slots, total = summed()
+        slots = slots[total >= least] + key[0].as_py() * SLOTS
+        yield pa.RecordBatch.from_arrays([pa.array((slots.astype(np.uint64) << np.uint64(32)).view(np.int64))], ["key"])
+
+    return corpus.mapInArrow(gather, "part long, packed binary").groupBy("part").applyInArrow(count, "key long")
+
+
+def _squeezed(*parts: np.ndarray) -> bytes:
+    """Arrays in a row, their bytes sorted by significance and compressed."""
+    data = b"".join(np.ascontiguousarray(p.reshape(-1).view(np.uint8).reshape(-1, p.itemsize).T).tobytes() for p in parts)
+    sizes = np.array([len(data), len(parts), *[x for p in parts for x in (p.size, p.itemsize)]], np.int64)
+    return sizes.tobytes() + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unsqueezed(packed: bytes) -> bytes:
+    """The bytes of the arrays."""
+    size, n = np.frombuffer(packed, np.int64, 2)
+    shapes = np.frombuffer(packed, np.int64, 2 * n, 16).reshape(-1, 2)
+    data, at, parts = np.frombuffer(pa.decompress(packed[16 + 16 * n:], int(size), "zstd"), np.uint8), 0, []
+    for length, width in shapes:
+        parts.append(data[at: at + length * width].reshape(width, length).T.tobytes())
+        at += length * width
+    return b"".join(parts)
+
+
+def _suffixes(data: np.ndarray, offsets: np.ndarray, lang: str, known: Bitmap, together: Bitmap,
+              heavy: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct suffixes of two words or more as word hashes (0 beyond the end), how often each occurs, and the hash of its prefix."""
+    hashes, _, pair, on = _pairs(data, offsets, lang, known)
+    on[on] = together.holds(pair[on] & np.uint64(0xFFFFFFFF00000000))
+    n, start = len(hashes), np.flatnonzero(on)
     found = np.zeros((len(start), DEPTH), np.uint64)
-    heavy = np.isin(keys, frequent.heavy)
-    found[:, 0] = w.hashes[start]
-    more, deeper = np.ones(len(start), bool), heavy[start]
-    prefix = fp.mixed(keys[start])
-    for k in range(1, DEPTH):
+    found[:, 0], found[:, 1] = hashes[start], hashes[np.minimum(start + 1, n - 1)]
+    is_heavy = np.isin(hashes, heavy)
+    # The prefix has two words, and one more for each further word if all before it are heavy.
+    more, prefix = np.ones(len(start), bool), pair[start]
+    deeper = is_heavy[start]
+    for k in range(2, DEPTH):
         at = np.minimum(start + k, n - 1)
         more &= on[np.minimum(start + k - 1, n - 1)]
-        found[more, k] = w.hashes[at[more]]
-        # The prefix has two words, and one more for each heavy word it begins with, if all are heavy.
-        longer = more & (deeper | (k == 1))
-        prefix[longer] = fp.mixed(prefix[longer] * np.uint64(3) + w.hashes[at[longer]])
-        deeper &= more & heavy[at]
+        found[more, k] = hashes[at[more]]
+        deeper &= more & is_heavy[np.minimum(start + k - 1, n - 1)]
+        prefix[deeper] = fp.mixed(prefix[deeper] * np.uint64(3) + hashes[at[deeper]])
     whole = (found * fp.powers(fp.ORDER, DEPTH + 1)[1:]).sum(1, dtype=np.uint64)
     _, first, times = np.unique(whole, return_index=True, return_counts=True)
     return found[first], times, prefix[first]
 
 
 def _packed(found: np.ndarray, times: np.ndarray) -> bytes:
-    """Suffixes as numbers of their words in a list of those words, column by column."""
+    """Sorted suffixes as numbers of their words in a list of those words, column by column."""
     words, numbers = np.unique(found, return_inverse=True)
-    kind = np.uint16 if len(words) < 1 << 16 else np.uint32
-    parts = [np.array([len(words), len(found), kind().itemsize], np.int64), words, times.astype(np.uint32),
-             np.ascontiguousarray(numbers.reshape(found.shape).T.astype(kind))]
-    return b"".join(p.tobytes() for p in parts)
+    numbers = numbers.reshape(found.shape).T.astype(np.uint32)
+    order = np.lexsort(numbers[::-1])
+    return len(words).to_bytes(8, "little") + _squeezed(words, times[order].astype(np.uint32), numbers[:, order])
 
 
 def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, times and word numbers of packed suffixes."""
-    words, n, size = np.frombuffer(packed, np.int64, 3)
-    times_at = 24 + 8 * words
-    numbers = np.frombuffer(packed, f"u{size}", n * DEPTH, times_at + 4 * n).reshape(DEPTH, n)
-    return np.frombuffer(packed, np.uint64, words, 24), np.frombuffer(packed, np.uint32, n, times_at), numbers
+    words, data = int.from_bytes(packed[:8], "little"), _unsqueezed(packed[8:])
+    rest = np.frombuffer(data, np.uint32, -1, 8 * words).reshape(DEPTH + 1, -1)
+    return np.frombuffer(data, np.uint64, words), rest[0], rest[1:]
 
 
 def subtree_counts(packed: list[bytes], least: int, heavy: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -180,18 +235,20 @@ def subtree_counts(packed: list[bytes], least: int, heavy: np.ndarray) -> Iterat
 
 def phrase_counts(corpus: DataFrame, words: DataFrame, least: int, budget: int = BUDGET) -> DataFrame:
     """``lang, words, n``: phrases of 2 to ``DEPTH`` words, as lists of word hashes, that occur ``least`` times or more."""
-    spark = corpus.sparkSession
-    frequent = frequent_words(words, least, budget)
-    heavy_words = np.array([r.hash for r in words.where(F.col("n") > budget).select("hash").distinct().collect()], np.int64).view(np.uint64)
+    context = corpus.sparkSession.sparkContext
+    known = Bitmap(store(word_keys(words.where(F.col("n") >= least)), "frequent-words"))
+    together = Bitmap(store(frequent_pairs(corpus, known, least), "frequent-pairs"))
+    # At most one word for each ``budget`` words of the corpus.
+    heavy = np.array([r.hash for r in words.where(F.col("n") > budget).select("hash").distinct().collect()], np.int64).view(np.uint64)
     total = words.agg(F.sum("n")).first()[0] or 0
-    groups = int(total // budget * 2 + spark.sparkContext.defaultParallelism)
-    handle = spark.sparkContext.broadcast(frequent)
+    groups = int(total // budget + context.defaultParallelism)
+    handle = context.broadcast((known, together, heavy))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for lang, texts in _by_lang(b):
-                for _, data, offsets in fp.blocks(texts):
-                    found, times, prefix = _suffixes(data, offsets, lang, handle.value)
+                for _, data, offsets in fp.blocks(texts, BLOCK):
+                    found, times, prefix = _suffixes(data, offsets, lang, *handle.value)
                     group = (prefix % np.uint64(groups)).astype(np.int64)
                     order = np.argsort(group, kind="stable")
                     own, first = np.unique(group[order], return_index=True)
@@ -202,7 +259,7 @@ def phrase_counts(corpus: DataFrame, words: DataFrame, least: int, budget: int =
 
     def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = [p for b in batches for p in b.column("packed").to_pylist()]
-        for found, n in subtree_counts(packed, least, heavy_words):
+        for found, n in subtree_counts(packed, least, handle.value[2]):
             flat = pa.array(np.ascontiguousarray(found).reshape(-1).view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * found.shape[1]), flat)
             yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()] * len(n), pa.string()), lists, pa.array(n)], ["lang", "words", "n"])
