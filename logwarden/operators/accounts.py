@@ -9,6 +9,7 @@ from ..functions.scalars import micros
 from .rolling import US
 
 LOCKOUTS = ["EventID_4740", "pam_tally"]
+ACCOUNT_CHANGES = ["useradd", "userdel", "usermod"]
 
 
 def address(col: str = "src_ip") -> Column:
@@ -72,3 +73,35 @@ def account_lockout_chains(events: DataFrame, window_seconds: int = 3600) -> Dat
     return lockouts.join(led, "lockout_id", "left").select(
         "lockout_id", "lockout_time", "source", "user", "src_ip",
         F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"), "first_failure", "last_failure")
+
+
+def trace_compromised_logins(lines: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """Privileged operations and account changes that follow a suspected break-in login on the same host.
+
+    ``lines`` are classified auth-log lines with ``is_privilege_op``, ``prior_failures`` and
+    ``success_after_fail``; a login is suspected where the latter holds. Privileged operations count
+    if the login's user did them, account changes whoever did. Each action belongs to the latest
+    suspected login of at most ``window_seconds`` before it (of equal times the smallest line id).
+
+    An as-of join without a join: logins and actions are read in order of time. Time is cut into stretches of
+    at least the window, and logins are read again in the next stretch, so a task has one host's stretch at most.
+    """
+    change = F.col("kind").isin(ACCOUNT_CHANGES)
+    login, us = F.col("success_after_fail"), micros(F.col("timestamp"))
+    seen = lines.filter(F.col("host").isNotNull() & F.col("timestamp").isNotNull() & (login | F.col("is_privilege_op") | change))
+    stretch = F.floor(us / F.lit(max(window_seconds, 3600) * US))
+    # A login is looked for among its user's operations and among all account changes of the host.
+    of_user, of_host = F.struct(F.lit(True).alias("named"), "user"), F.struct(F.lit(False).alias("named"), F.lit(None).cast("string").alias("user"))
+    places = F.when(login, F.array(
+        *[F.struct(who.alias("who"), at.alias("stretch")) for who in (of_user, of_host) for at in (stretch, stretch + 1)])).otherwise(
+        F.array(F.struct(F.when(change, of_host).otherwise(of_user).alias("who"), stretch.alias("stretch"))))
+    rows = seen.select("line_id", "timestamp", us.alias("us"), "host", "kind", "command", login.alias("is_login"), F.when(login, F.struct(
+        F.col("line_id").alias("login_id"), F.col("timestamp").alias("login_time"), "user", "ip", "prior_failures")).alias("login"),
+        F.explode(places).alias("place")).filter("not place.who.named or place.who.user is not null")
+    # Logins come before actions of the same time, and of such logins the one with the smallest id comes last.
+    upto = Window.partitionBy("host", "place").orderBy("us", F.desc("is_login"), F.when(F.col("is_login"), -F.col("line_id"))).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("latest", F.last("login", ignorenulls=True).over(upto)).filter(
+        ~F.col("is_login") & (F.col("us") - micros(F.col("latest.login_time")) <= window_seconds * US))
+    return found.select(F.col("line_id").alias("action_id"), F.col("timestamp").alias("action_time"), "kind", "command",
+                        "latest.login_id", "latest.login_time", "host", "latest.user", "latest.ip", "latest.prior_failures")

@@ -13,6 +13,7 @@ with their service and stage, so those parts have one reader each.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -36,9 +37,15 @@ def _found(kind: str, condition: Column, **fields: Column) -> Column:
 
 
 def _after(message: Column, phrase: str, body: Callable[[Column, Column], Column]) -> Column:
-    """``body(rest, words)`` of what follows the phrase; null where it doesn't occur."""
-    rest = F.ltrim(F.substr(message, F.locate(phrase, message) + F.lit(len(phrase))))
-    return F.when(message.contains(phrase), _bind(rest, lambda r: _bind(F.split(r, SPACES), lambda w: body(r, w))))
+    """The first ``body(rest, words)`` that isn't null, of what follows each occurrence of the phrase.
+
+    A user name may repeat the phrase, so a message isn't given up after the first one.
+    """
+    parts = F.split(message, re.escape(phrase))
+    rests = _bind(parts, lambda p: F.transform(F.sequence(F.lit(2), F.size(p)), lambda k: F.ltrim(
+        F.array_join(F.slice(p, k, F.size(p)), phrase))))
+    found = F.transform(rests, lambda r: _bind(F.split(r, SPACES), lambda w: body(r, w)))
+    return F.when(message.contains(phrase), F.get(F.array_compact(found), F.lit(0)))
 
 
 def _word(words: Column, at: Column | int) -> Column:
@@ -67,7 +74,7 @@ def _user_from(kind: str, words: Column, at: Column, needs_port: bool = True) ->
 
 def _skip_invalid(words: Column, at: int = 0) -> Column:
     """Where the user name stands: after ``invalid user``, if those words come before it."""
-    named = (_word(words, at) == "invalid") & (_word(words, at + 1) == "user") & (_word(words, at + 2) != "from")
+    named = (_word(words, at) == "invalid") & (_word(words, at + 1) == "user")
     return F.when(named, at + 2).otherwise(at)
 
 

@@ -1,17 +1,19 @@
-"""Ingest job: feeds -> unified events table, CSV export, rules, run log."""
+"""Ingest jobs: feed tables or log files -> unified events table, CSV export, rules, run log."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports, rules
-from ..operators.normalize import (normalize_exported_flows, normalize_flows, normalize_linux,
-                                   normalize_windows, unify, auth_features)
+from ..operators.normalize import (FLOW_COLUMNS, WINDOWS_COLUMNS, auth_features, linux_events, normalize_exported_flows,
+                                   normalize_flows, normalize_linux, normalize_windows, unify)
 from ..operators import authlog
-from ..session import configure
+from ..session import configure, new_run_dir
 from ..sources import feeds, store as st
 
 FEEDS = ["auth_lines", "flows", "flow_export", "win_events"]
@@ -56,28 +58,78 @@ def load_security_events(spark: SparkSession, tables_dir: str, store: st.Store,
                          year: int = 2026, rules_table: DataFrame | None = None) -> LoadResult:
     """Read the feeds, append new unified events, export them, run the rules, log the run."""
     configure(spark)
+
+    def unified() -> DataFrame:
+        return unified_from_feeds(spark, available_feeds(spark, tables_dir), year)
+
+    catalogue = rules_table if rules_table is not None else (
+        feeds.read_table(spark, tables_dir, "detection_rules")
+        if st.path_exists(spark, f"{tables_dir.rstrip('/')}/detection_rules.parquet") else None)
+    return _load(spark, store, unified, "all", catalogue)
+
+
+def _load(spark: SparkSession, store: st.Store, unified: Callable[[], DataFrame], source: str,
+          catalogue: DataFrame | None) -> LoadResult:
+    """Append the events that aren't stored yet, export and sum them up, run the rules, log the run."""
     started = st.now_utc()
     try:
-        found = available_feeds(spark, tables_dir)
-        unified = unified_from_feeds(spark, found, year)
         seen = Observation("unified events")
-        inserted = st.append_events(store, unified.observe(seen, F.count(F.lit(1)).alias("n")), started)
+        inserted = st.append_events(store, unified().observe(seen, F.count(F.lit(1)).alias("n")), started)
         written = st.events_loaded_at(store, started)
         export_path = store.path(f"export/load_{started.strftime('%Y%m%dT%H%M%S%f')}")
         feeds.export_csv(written.drop("event_date"), export_path)
-        catalogue = rules_table if rules_table is not None else (
-            feeds.read_table(spark, tables_dir, "detection_rules")
-            if st.path_exists(spark, f"{tables_dir.rstrip('/')}/detection_rules.parquet") else None)
         stored = store.events().select(*[c for c in written.columns if c != "event_date"])
         hits = rules.run_detection_rules(stored, catalogue).count()
-        summary = reports.unified_summary(written)
-        st.log_run(store, started, st.now_utc(), "all", seen.get["n"], hits)
+        summary = st.write_report(store, "unified_summary", started, reports.unified_summary(written))
+        st.log_run(store, started, st.now_utc(), source, seen.get["n"], hits)
         return LoadResult(written, inserted, hits, summary, export_path)
     except Exception as exc:
-        st.log_run(store, started, st.now_utc(), "all", 0, 0, "error", str(exc))
+        st.log_run(store, started, st.now_utc(), source, 0, 0, "error", str(exc))
         raise
 
 
+def load_log_files(spark: SparkSession, folder: str, store: st.Store, year: int = 2026,
+                   rules_table: DataFrame | None = None) -> LoadResult:
+    """Load ``auth.log``, ``network_traffic.csv`` and ``windows_events.csv`` of a folder, each record once.
+
+    Each may be a file or a folder of files, read in order of their names. Files that are missing
+    give no events; none at all is an error. Events of one time count failures in file order.
+    Loading the same files again, also after they have grown or been rotated, adds only what is new.
+    """
+    configure(spark)
+    at = {name: f"{folder.rstrip('/')}/{name}" for name in ("auth.log", "network_traffic.csv", "windows_events.csv")}
+    found = [name for name, path in at.items() if st.path_exists(spark, path)]
+    if not found:
+        raise FileNotFoundError(f"no log file found in {folder}")
+    kept = []
+
+    def events_of(records: DataFrame, number: str, normalized: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Events numbered in file order, which decides ties, and then given the ids of their records."""
+        kept.append(records.persist(StorageLevel.MEMORY_AND_DISK))
+        events = normalized(records.drop("id").withColumnRenamed("nth", number))
+        ids = records.select(F.col("nth").alias("_nth"), F.col("id").alias("_id"))
+        return events.join(ids, events["id"] == ids["_nth"]).withColumn("id", F.col("_id")).drop("_nth", "_id")
+
+    def unified() -> DataFrame:
+        staged, frames = new_run_dir(spark, "log-files"), []
+        if "auth.log" in found:
+            lines = feeds.read_auth_text(spark, at["auth.log"], f"{staged}/linux")
+            frames.append(events_of(lines, "line_id", lambda x: linux_events(x, year)))
+        for name, source, columns, normalized in (
+                ("network_traffic.csv", "network", FLOW_COLUMNS, normalize_flows),
+                ("windows_events.csv", "windows", WINDOWS_COLUMNS, normalize_windows)):
+            if name in found:
+                records = feeds.read_csv_export(spark, at[name], columns[1:], source, f"{staged}/{source}")
+                frames.append(events_of(records, columns[0], normalized))
+        return unify(frames, spark)
+
+    try:
+        return _load(spark, store, unified, "files", rules_table)
+    finally:
+        for records in kept:
+            records.unpersist()
+
+
 def rerun_detection_rules(spark: SparkSession, store: st.Store,
                           rules_table: DataFrame | None) -> DataFrame:
     """Only the rules, over the stored events: hits per rule; logs the run."""

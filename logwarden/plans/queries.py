@@ -157,6 +157,12 @@ def account_lockout_chains(spark: SparkSession, d: str) -> DataFrame:
     return accounts.account_lockout_chains(events.persist(StorageLevel.MEMORY_AND_DISK))
 
 
+def trace_compromised_logins(spark: SparkSession, d: str) -> DataFrame:
+    """Actions that follow suspected break-in logins on servers and jump hosts."""
+    lines = normalize.auth_features(inputs.classified_auth(spark, d, YEAR, ("auth_lines", "jump_auth_lines")))
+    return accounts.trace_compromised_logins(lines)
+
+
 def query_events(spark: SparkSession, d: str) -> DataFrame:
     return rules.query_events(_events(spark, d))
 

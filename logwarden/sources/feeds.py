@@ -6,7 +6,8 @@ the columns a query uses and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from .. import schemas
 from ..session import configure
@@ -19,50 +20,58 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_auth_text(spark: SparkSession, paths, id_column: str = "line_id") -> DataFrame:
-    """Read plain ``auth.log`` files as ``(line_id, host_file, received_at, line)``.
+#: Standard CSV: quotes are doubled inside quoted fields, and white space belongs to the values.
+CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-    Bad bytes are replaced, as a syslog collector would. The line id is a hash of
-    the file name, the text and the occurrence number among identical lines of
-    that file, so identical repeated lines stay distinct and reruns give the same
-    set of ids. Occurrences are numbered per input split first and offset by the
-    counts of the earlier splits, so a line repeated millions of times is
-    numbered across many tasks instead of one.
-    """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
+def numbered_records(read: DataFrame, columns: list[str], source: str, staged: str) -> DataFrame:
+    """Records of text files with ``nth``, their number in file order, and ``id``, the same on every load.
+
+    ``read`` comes straight from files. The id follows from the source, the record, and how
+    many equal records stand before it: equal records stay apart, and a file that has grown, moved or been rotated
+    keeps its ids. The records are written to ``staged``, since their numbers are read more than once.
+    Files and the splits they are read in are numbered from one row each, so neither
+    a long file nor a record repeated millions of times has to fit into one task.
+    """
+    spark = read.sparkSession
+    read.select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                F.monotonically_increasing_id().alias("_at"), F.xxhash64(*columns).alias("_same"), *columns) \
+        .write.mode("errorifexists").parquet(staged)
+    rows = spark.read.parquet(staged)
+
+    # One row for each split of a file.
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = rows.groupBy("_file", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_n")).select(
+        "_file", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+        F.row_number().over(Window.orderBy("_file", "_block")).alias("_split"))
+    placed = rows.join(F.broadcast(splits), ["_file", "_block"]).withColumn("nth", F.col("_at") + F.col("_shift"))
+    earlier = Window.partitionBy("_same").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    repeats = placed.groupBy("_same", "_split").agg(F.count("*").alias("_n")).select(
+        "_same", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy("_same", "_split").orderBy("nth"))
+    return placed.withColumn("_own", own).join(repeats, ["_same", "_split"]).select(
+        F.xxhash64(F.lit(source), "_same", F.col("_before") + F.col("_own")).alias("id"), "nth", *columns)
+
+
+def read_auth_text(spark: SparkSession, paths, staged: str) -> DataFrame:
+    """Lines of ``auth.log`` files as ``id, nth, line``, with bad bytes replaced."""
     configure(spark)
-    raw = (spark.read.option("wholetext", "false").text(paths)
-           .select(F.input_file_name().alias("host_file"),
-                   F.make_valid_utf8(F.col("value").cast("binary")).alias("line"),
-                   F.spark_partition_id().alias("_split"),
-                   F.monotonically_increasing_id().alias("_pos")))
-    per_split = raw.groupBy("host_file", "line", "_split").agg(F.count("*").alias("_n"))
-    earlier = Window.partitionBy("host_file", "line").orderBy("_split").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = per_split.select("host_file", "line", "_split",
-                               F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("host_file", "line", "_split").orderBy("_pos")
-    numbered = (raw.withColumn("_k", F.row_number().over(within))
-                .join(offsets, ["host_file", "line", "_split"]))
-    return numbered.select(
-        F.xxhash64("host_file", "line", F.col("_k") + F.col("_off")).alias(id_column), "host_file",
-        F.current_timestamp().alias("received_at"), "line")
-
-
-def read_flow_csv(spark: SparkSession, path) -> DataFrame:
-    """Read a flow export CSV with a header; every column stays text."""
-    configure(spark)
-    return spark.read.option("header", True).option("escape", '"').csv(path)
+    lines = spark.read.text(paths).select("_metadata", F.make_valid_utf8(F.col("value").cast("binary")).alias("line"))
+    return numbered_records(lines, ["line"], "linux", staged)
+
 
+def read_csv_export(spark: SparkSession, paths, columns: list[str], source: str, staged: str) -> DataFrame:
+    """Records of CSV files with a header as ``id, nth`` and ``columns``, all text; missing columns and empty fields are null.
 
-def read_windows_csv(spark: SparkSession, path) -> DataFrame:
-    """Read a Windows event CSV with a header; every column stays text."""
+    Values may hold line breaks, so a file is read by one task. Large exports come as folders of several files.
+    """
     configure(spark)
-    return spark.read.option("header", True).option("escape", '"').csv(path)
+    read = spark.read.options(**CSV, multiLine=True).csv(paths)
+    names = {c.strip(): c for c in reversed(read.columns)}
+    of = lambda c: F.nullif(F.col(f"`{names[c]}`"), F.lit("")) if c in names else F.lit(None).cast("string")
+    return numbered_records(read.select("_metadata", *[of(c).alias(c) for c in columns]), columns, source, staged)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write events as CSV with a header into a new folder."""
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("errorifexists").options(**CSV).csv(path)

@@ -128,6 +128,13 @@ def append_triage(store: Store, triage: DataFrame, run_time: dt.datetime | None
     return _append(df.select(*[f.name for f in schemas.TRIAGE.fields]), store.path("triage"))
 
 
+def write_report(store: Store, name: str, run_time: dt.datetime, report: DataFrame) -> DataFrame:
+    """Store a run's report as ``reports/<name>/run_<time>`` and return the stored table."""
+    path = store.path(f"reports/{name}/run_{run_time.strftime('%Y%m%dT%H%M%S%f')}")
+    report.write.mode("errorifexists").parquet(path)
+    return store.spark.read.schema(report.schema).parquet(path)
+
+
 def log_run(store: Store, started_at: dt.datetime, finished_at: dt.datetime, source: str,
             events_total: int, anomalies_found: int, status: str = "ok",
             message: str = "") -> DataFrame:

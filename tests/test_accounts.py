@@ -67,3 +67,27 @@ def test_incidents_and_daily_hits(spark):
         ("10.0.0.1", last, last, 1, ["linux"], ["a"], 0, 3)]
     assert {tuple(r) for r in rules.rule_hits_per_day(hits).collect()} == {
         (None, "a", 1, 3), (T0.date(), "a", 3, 3), (T0.date(), "b", 1, 5), (last.date(), "a", 1, 3)}
+
+
+def test_trace_compromised_logins_equals_a_search_of_all_logins(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(1500):
+        kind = rng.choice(["ssh_accepted", "ssh_accepted", "sudo_command", "su_success", "useradd", "usermod", "ssh_session"])
+        t = T0 + dt.timedelta(seconds=rng.randrange(0, 9 * 3600, 600), microseconds=rng.choice([0, 0, 0, 1])) if rng.random() > 0.03 else None
+        rows.append((i, t, rng.choice(["web", "db", "WEB", None]), kind, rng.choice(["ana", "Ana", "bo", "root", None]), f"10.0.0.{i % 7}",
+                     "ls" if kind == "sudo_command" else None, kind in ("sudo_command", "su_success"), i % 9, kind == "ssh_accepted" and i % 3 == 0))
+    lines = spark.createDataFrame(rows, "line_id long, timestamp timestamp, host string, kind string, user string, ip string, command string, "
+                                        "is_privilege_op boolean, prior_failures long, success_after_fail boolean")
+    for window in (3600, 1200, 7200):
+        want = []
+        for a in rows:
+            if not a[1] or not a[2] or not (a[7] or a[3] in ("useradd", "usermod")):
+                continue
+            fits = [x for x in rows if x[9] and x[1] and x[2] == a[2] and 0 <= (a[1] - x[1]).total_seconds() <= window
+                    and (not a[7] or a[4] and x[4] == a[4])]
+            if fits:
+                x = max(fits, key=lambda x: (x[1], -x[0]))
+                want.append((a[0], a[1], a[3], a[6], x[0], x[1], x[2], x[4], x[5], x[8]))
+        got = accounts.trace_compromised_logins(lines, window)
+        assert len(want) > 100 and sorted(tuple(r) for r in got.collect()) == want

@@ -60,6 +60,22 @@ CASES = [
     # A control character in a name, made up to hide the login, changes nothing.
     ("sshd[7]: Failed password for a\u0001b from 192.0.2.9 port 4001 ssh2",
      {"kind": "ssh_failed_password", "user": "a\u0001b", "ip": "192.0.2.9", "port": 4001}),
+    # User names made up to look like parts of the message hide nothing.
+    ("sshd[7]: Failed password for invalid user from from 192.0.2.9 port 4001 ssh2",
+     {"kind": "ssh_failed_password", "user": "from", "ip": "192.0.2.9", "port": 4001}),
+    ("sshd[7]: Failed password for from from 192.0.2.9 port 4001 ssh2", {"kind": "ssh_failed_password", "user": "from"}),
+    ("sshd[7]: Failed password for invalid from 192.0.2.9 port 4001 ssh2", {"kind": "ssh_failed_password", "user": "invalid"}),
+    ("sshd[7]: Failed password for invalid user invalid from 192.0.2.9 port 4001", {"kind": "ssh_failed_password", "user": "invalid"}),
+    ("sshd[7]: Failed password for invalid user Failed password for root from 192.0.2.9 port 4001 ssh2",
+     {"kind": "ssh_failed_password", "user": "root", "ip": "192.0.2.9"}),
+    ("sshd[7]: Invalid user from from 192.0.2.9 port 4001", {"kind": "ssh_invalid_user", "user": "from", "port": 4001}),
+    ("sshd[7]: Invalid user Invalid user bo from 192.0.2.9", {"kind": "ssh_invalid_user", "user": "bo"}),
+    ("sshd[7]: maximum authentication attempts exceeded for invalid user from from 192.0.2.9 port 4001",
+     {"kind": "ssh_max_attempts", "user": "from", "port": 4001}),
+    ("sshd[7]: Accepted password for from from 192.0.2.9 port 4001 ssh2", {"kind": "ssh_accepted", "user": "from"}),
+    ("sshd[7]: User User from 192.0.2.9 not allowed because User is locked",
+     {"kind": "ssh_not_allowed", "user": "User", "reason": "User is locked"}),
+    ("sshd[7]: Disconnected from invalid user from 192.0.2.9 port 4001", {"kind": "ssh_disconnected", "user": "from", "port": 4001}),
     # An sshd-shaped message from another program stays unknown.
     ("nginx[7]: Failed password for ana from 192.0.2.9 port 4001", {"kind": "unknown"}),
 ]
