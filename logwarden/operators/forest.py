@@ -18,7 +18,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,10 +29,10 @@ EULER_GAMMA = 0.5772156649
 
 
 def scoring_features(events: DataFrame, source: str | None = None,
-                     features: list[str] = FEATURES) -> DataFrame:
-    """id plus the numeric scoring features as doubles, NULL becoming 0. No row cap."""
+                     features: list[str] = FEATURES, keep: list[Column] | None = None) -> DataFrame:
+    """id plus the numeric scoring features as doubles, NULL becoming 0, and the columns ``keep``. No row cap."""
     df = events if source is None else events.filter(F.col("source") == source)
-    return df.select("id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+    return df.select("id", *(keep or []), *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
                              for c in features])
 
 
@@ -200,15 +201,27 @@ def fit_forest(spark: SparkSession, standardized: DataFrame, n_trees: int = 200,
 
     nodes = (pool.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
              .toPandas())  # at most n_trees * (2 * psi - 1) rows
-    width = int(nodes.groupby("tree_id")["node_id"].max().max()) + 1
-    shape = (n_trees, width)
+    return forest_of(nodes, psi, cols)
+
+
+def forest_of(nodes: pd.DataFrame, psi: int, columns: list[str]) -> Forest:
+    """The forest whose trees were grown from ``psi`` rows each, from a table of its nodes."""
+    shape = (int(nodes["tree_id"].max()) + 1, int(nodes["node_id"].max()) + 1)
     arrays = {k: np.full(shape, fill, dtype=dt) for k, fill, dt in [
         ("feature", -1, np.int64), ("threshold", 0.0, np.float64), ("left", 0, np.int64),
         ("right", 0, np.int64), ("size", 0, np.float64)]}
     t, i = nodes["tree_id"].to_numpy(), nodes["node_id"].to_numpy()
     for k in arrays:
         arrays[k][t, i] = nodes[k].to_numpy()
-    return Forest(sample_size=psi, columns=cols, **arrays)
+    return Forest(sample_size=psi, columns=columns, **arrays)
+
+
+def nodes_of(forest: Forest) -> pd.DataFrame:
+    """The table of a forest's nodes."""
+    tree, node = np.nonzero(forest.size)
+    return pd.DataFrame({"tree_id": tree.astype("int32"), "node_id": node.astype("int32"), **{
+        k: getattr(forest, k)[tree, node].astype(kind) for k, kind in (
+            ("feature", "int32"), ("threshold", "float64"), ("left", "int32"), ("right", "int32"), ("size", "int64"))}})
 
 
 def score_events(spark: SparkSession, standardized: DataFrame, forest: Forest,
@@ -218,18 +231,16 @@ def score_events(spark: SparkSession, standardized: DataFrame, forest: Forest,
     cols = forest.columns
 
     def score_batches(batches):
-        model = handle.value
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype="float64")
-            if len(x):
+        for batch in batches:
+            score = np.zeros(len(batch))
+            if len(batch):
+                x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in cols]).astype("float64")
                 uniq, inverse = np.unique(x, axis=0, return_inverse=True)
-                pdf[out] = model.score(uniq)[inverse.reshape(-1)]
-            else:
-                pdf[out] = np.zeros(0)
-            yield pdf
+                score = handle.value.score(uniq)[inverse.reshape(-1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, out])
 
     schema = T.StructType(standardized.schema.fields + [T.StructField(out, T.DoubleType())])
-    return standardized.mapInPandas(score_batches, schema)
+    return standardized.mapInArrow(score_batches, schema)
 
 
 # ---------------------------------------------------------------- thresholds

@@ -207,13 +207,18 @@ def run_custom_rules(spark: SparkSession, events: DataFrame, rules: DataFrame,
     return CustomRuleRun(hits, failures)
 
 
-def inline_rule_flag(events: DataFrame) -> DataFrame:
-    """A broad built-in flag that needs no catalogue (no cross-source rule)."""
+def broad_rule() -> Column:
+    """Whether an event looks bad by itself: a broad built-in rule that needs no catalogue."""
     et = F.col("event_type")
     flag = ((F.col("failed_last_5min") >= 5)
             | et.isin("c2_beacon", "exfiltration", "log_cleared", "account_change")
             | ((et == "privilege_op") & (F.col("is_night") == 1)))
-    return events.select("id", F.coalesce(flag, F.lit(False)).alias("rule_flag"))
+    return F.coalesce(flag, F.lit(False))
+
+
+def inline_rule_flag(events: DataFrame) -> DataFrame:
+    """The broad built-in rule's flag for each event (no cross-source rule)."""
+    return events.select("id", broad_rule().alias("rule_flag"))
 
 
 def query_events(events: DataFrame, severity_min: int = 1, source: str | None = None,

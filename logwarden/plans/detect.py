@@ -12,8 +12,9 @@ from ..functions.labels import infer_attack, score_label
 from ..operators import anomalies as an
 from ..operators import forest as fo
 from ..operators import reports, rules
-from ..operators.rules import inline_rule_flag
+from ..operators.rules import broad_rule
 from ..sources import store as st
+from . import triage_jobs
 
 
 @dataclass
@@ -32,13 +33,12 @@ def score_with_forest(spark: SparkSession, events: DataFrame, n_trees: int = 200
     The scored table is written to ``persist_path`` when given (reliable, cuts the
     lineage before the quantile passes), else persisted in executor storage.
     """
-    features = fo.scoring_features(events, source, columns)
+    # The events' own columns travel along, so nothing has to be joined back.
+    features = fo.scoring_features(events, source, columns, [F.struct(*events.columns).alias("event")])
     scaler = fo.fit_scaler(features, columns).persist()
     z = fo.standardize(features, scaler, columns)
     forest = fo.fit_forest(spark, z, n_trees=n_trees, seed=seed, columns=columns)
-    scores = fo.score_events(spark, z, forest, out="score").select("id", "score")
-    base = events if source is None else events.filter(F.col("source") == source)
-    scored = base.join(scores, "id")
+    scored = fo.score_events(spark, z.drop("id"), forest, out="score").select("event.*", "score")
     if persist_path:
         scored.write.mode("errorifexists").parquet(persist_path)
         scored = spark.read.parquet(persist_path)
@@ -61,8 +61,12 @@ class DetectResult:
 
 def detect_anomalies(spark: SparkSession, store: st.Store, rules_table: DataFrame | None,
                      source: str | None = None, contamination: float = 0.05,
-                     n_trees: int = 200, seed: int = 42) -> DetectResult:
-    """Score stored events, add rule hits (always global), store anomalies, report."""
+                     n_trees: int = 200, seed: int = 42, replies: DataFrame | None = None,
+                     triage_limit: int = 10) -> DetectResult:
+    """Score stored events, add rule hits (always global), store anomalies, report.
+
+    With a table of model ``replies``, the ``triage_limit`` most urgent pending anomalies are triaged too.
+    """
     started = st.now_utc()
     events = store.events().drop("inserted_at", "event_date")
     run = started.strftime("%Y%m%dT%H%M%S%f")
@@ -73,13 +77,17 @@ def detect_anomalies(spark: SparkSession, store: st.Store, rules_table: DataFram
     combined = an.combine_anomalies(flagged, an.label_rule_hits(hits))
     inserted = st.append_anomalies(store, combined, started)
     total = events.count()
-    result = DetectResult(combined, inserted, {
+    found = {
         "rule_hit_counts": rules.rule_hit_counts(hits),
         "ml_anomaly_breakdown": reports.ml_anomaly_breakdown(
             flagged, spark.createDataFrame([(total,)], "events bigint")),
         "top_anomalous_ips": reports.top_anomalous_ips(flagged),
         "top_anomalous_events": reports.top_anomalous_events(s.scored),
-    })
+    }
+    if replies is not None:
+        found["triage"] = triage_jobs.triage_batch(spark, store, store.anomalies(), events, replies, triage_limit)
+    result = DetectResult(combined, inserted, {
+        name: st.write_report(store, name, started, report) for name, report in found.items()})
     st.log_run(store, started, st.now_utc(), source or "all", total, inserted)
     return result
 
@@ -88,8 +96,7 @@ def analyze_feeds(spark: SparkSession, events: DataFrame, n_trees: int = 100,
                   contamination: float = 0.05, seed: int = 42) -> DataFrame:
     """Every event with forest score, combined flag, short pattern and label (no store)."""
     s = score_with_forest(spark, events, n_trees, seed, contamination=contamination)
-    flags = inline_rule_flag(events)
-    return (s.scored.join(flags, "id")
+    return (s.scored.withColumn("rule_flag", broad_rule())
             .select("id", "source", "event_type", "severity",
                     F.col("score").alias("if_score"),
                     (F.col("score") < F.lit(s.threshold)).alias("if_anomaly"), "rule_flag",

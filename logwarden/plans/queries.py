@@ -19,7 +19,7 @@ from ..operators import accounts, authlog, forest as fo, normalize, quality, rep
 from ..session import configure, new_run_dir
 from ..sources import store as st
 from ..sources.feeds import read_table
-from . import detect, etl, inputs, triage_jobs
+from . import detect, etl, inputs, scoring, triage_jobs
 
 YEAR = inputs.DEFAULT_YEAR
 
@@ -278,6 +278,14 @@ def isolation_forest_score(spark: SparkSession, d: str) -> DataFrame:
     return fo.score_events(spark, z, model).select("id", "if_score")
 
 
+def score_new_events(spark: SparkSession, d: str, cutoff: str = "2026-03-23 00:00:00", contamination: float = 0.05) -> DataFrame:
+    """Scores of the events from ``cutoff`` (UTC) on, by a model fitted on the earlier ones. Events without a time are new."""
+    events = _events(spark, d, "id", "timestamp", *fo.FEATURES)
+    past = F.coalesce(F.col("timestamp") < F.lit(cutoff).cast("timestamp"), F.lit(False))
+    model = scoring.fit_model(spark, events.filter(past), new_run_dir(spark, "model"), contamination)
+    return scoring.score_new_events(events.filter(~past), model)
+
+
 def analyze_feeds(spark: SparkSession, d: str) -> DataFrame:
     return detect.analyze_feeds(spark, _events(spark, d, "*"))
 
@@ -337,3 +345,10 @@ def upgrade_legacy_anomalies(spark: SparkSession, d: str) -> DataFrame:
 
 def parse_triage_replies(spark: SparkSession, d: str) -> DataFrame:
     return tr.parse_triage_replies(read_table(spark, d, "triage_replies"))
+
+
+def triage_stored_anomalies(spark: SparkSession, d: str) -> DataFrame:
+    """All anomalies of the upgraded old table that have an event, each with its triage."""
+    return triage_jobs.triage_stored_anomalies(
+        spark, _fresh_store(spark, "stored-triage"), upgrade_legacy_anomalies(spark, d), _events(spark, d),
+        read_table(spark, d, "triage_replies"))

@@ -80,6 +80,10 @@ TRIAGE = _struct(
     ("attack_pattern", S), ("response_action", S), ("score", D), ("from_model", B),
     ("triaged_at", TS), ("round", I))
 
+STORED_TRIAGE = _struct(
+    ("id", L), ("summary", S), ("risk_level", S), ("attack_pattern", S), ("response_action", S),
+    ("from_model", B), ("triaged_at", TS))
+
 RUN_LOG = _struct(
     ("started_at", TS), ("finished_at", TS), ("source", S), ("events_total", L),
     ("anomalies_found", L), ("status", S), ("message", S))

@@ -54,6 +54,9 @@ class Store:
     def triage(self) -> DataFrame:
         return read_or_empty(self.spark, self.path("triage"), schemas.TRIAGE)
 
+    def stored_triage(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path("stored_triage"), schemas.STORED_TRIAGE)
+
     def run_log(self) -> DataFrame:
         return read_or_empty(self.spark, self.path("run_log"), schemas.RUN_LOG)
 
@@ -120,12 +123,37 @@ def append_anomalies(store: Store, anomalies: DataFrame, run_time: dt.datetime |
 
 def append_triage(store: Store, triage: DataFrame, run_time: dt.datetime | None = None,
                   round_no: int | None = None) -> int:
-    """Append triage rows; the latest row per anomaly is the current one."""
+    """Append triage rows, one partition for each round; the latest row per anomaly is the current one."""
     run_time = run_time or now_utc()
     df = triage.withColumn("triaged_at", F.lit(run_time).cast("timestamp"))
     if "round" not in triage.columns:
         df = df.withColumn("round", F.lit(round_no).cast("int"))
-    return _append(df.select(*[f.name for f in schemas.TRIAGE.fields]), store.path("triage"))
+    return _append(df.select(*[f.name for f in schemas.TRIAGE.fields]), store.path("triage"), ["round"])
+
+
+def stage_triage(store: Store, triage: DataFrame, run_time: dt.datetime) -> str:
+    """Write rounds of triage beside the triage table, one partition each, and return where."""
+    path = store.path(f"triage_staged/run_{run_time.strftime('%Y%m%dT%H%M%S%f')}")
+    df = triage.withColumn("triaged_at", F.lit(run_time).cast("timestamp"))
+    df.select(*[f.name for f in schemas.TRIAGE.fields]).repartition("round").write.partitionBy("round").parquet(path)
+    return path
+
+
+def commit_round(store: Store, staged: str, round_no: int) -> None:
+    """Make one staged round part of the triage table by renaming its folder, whatever the table's size."""
+    jvm, conf = store.spark.sparkContext._jvm, store.spark.sparkContext._jsc.hadoopConfiguration()
+    table = jvm.org.apache.hadoop.fs.Path(store.path("triage"))
+    fs = table.getFileSystem(conf)
+    fs.mkdirs(table)
+    name = f"round={round_no}"
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staged}/{name}"), jvm.org.apache.hadoop.fs.Path(table, name)):
+        raise OSError(f"could not store triage round {round_no}")
+
+
+def append_stored_triage(store: Store, triage: DataFrame, run_time: dt.datetime) -> int:
+    """Append triage of stored anomalies, one row for each anomaly id."""
+    df = triage.withColumn("triaged_at", F.lit(run_time).cast("timestamp"))
+    return _append(df.select(*[f.name for f in schemas.STORED_TRIAGE.fields]), store.path("stored_triage"))
 
 
 def write_report(store: Store, name: str, run_time: dt.datetime, report: DataFrame) -> DataFrame:
