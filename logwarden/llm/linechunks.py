@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.llm import fingerprints as fp
+from logwarden.llm.bitmaps import may_match
 from logwarden.llm.tables import let, store, with_place
 
 LONG_WORDS = 50
@@ -171,9 +172,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     originals = copies.select("source").distinct().select("source.place", "source.start", "source.stop", "source", F.lit(True).alias("kept"))
     by_text = copies.withColumn("kept", F.lit(False)).unionByName(originals).groupBy("place").agg(
         F.collect_list(F.struct("start", "stop", "source", "kept")).alias("found"))
-    lines = rows.join(by_text, "place").select("place", F.split("row.text", "\n").alias("lines"), F.explode("found").alias("f"))
-    said = store(lines.select("place", "f.*", F.array_join(F.slice("lines", F.col("f.start") + 1, F.col("f.stop") - F.col("f.start")), "\n")
-                              .alias("said")), "run-texts")
+    by_text = store(by_text, "runs-by-text")
+    each = lambda lines: F.transform("found", lambda f: F.struct(f.alias("f"), F.array_join(
+        F.slice(lines, f["start"] + 1, f["stop"] - f["start"]), "\n").alias("said")))
+    said = store(rows.select("place", "row.text").where(may_match(by_text, "place")).join(by_text, "place").select(
+        "place", F.explode(let(F.split("text", "\n"), each)).alias("r")).select("place", "r.f.*", "r.said"), "run-texts")
     equal = said.where("not kept").join(said.where("kept").select("source", F.col("said").alias("original")), "source").where("said = original")
     cuts = store(equal.groupBy("place").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(
         F.sequence("start", F.col("stop") - 1))))).alias("cut")), "line-cuts")
@@ -181,7 +184,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     text = F.col("row.text")
     kept = let(F.split(text, "\n"), lambda lines: F.array_join(F.transform(F.array_except(
         F.sequence(F.lit(0), F.size(lines) - 1), F.col("cut")), lambda i: F.get(lines, i)), "\n"))
-    return rows.join(cuts, "place", "left").select(
-        *[(F.when(F.col("cut").isNull(), text).otherwise(kept) if c == "text" else F.col("row")[c]).alias(c)
-          for c in docs.columns if c.lower() != "cut_lines"],
-        F.coalesce(F.size("cut"), F.lit(0)).alias("cut_lines"))
+    columns = [c for c in docs.columns if c.lower() != "cut_lines"]
+    touched = may_match(cuts, "place")
+    # Only texts that lose lines are shuffled.
+    return rows.where(~touched).select(*[F.col("row")[c].alias(c) for c in columns], F.lit(0).alias("cut_lines")).unionByName(
+        rows.where(touched).join(cuts, "place", "left").select(
+            *[(F.when(F.col("cut").isNull(), text).otherwise(kept) if c == "text" else F.col("row")[c]).alias(c) for c in columns],
+            F.coalesce(F.size("cut"), F.lit(0)).alias("cut_lines")))

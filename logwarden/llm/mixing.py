@@ -95,8 +95,14 @@ def plan_mix(rows: DataFrame, sources: DataFrame, most: float = 3.0) -> DataFram
 
 
 def apply_mix(rows: DataFrame, plan: DataFrame, hashed: Column) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``times``: how often the mix takes each row."""
-    p = plan.withColumnRenamed("source", "_planned")
-    return rows.join(p, rows["source"].eqNullSafe(p["_planned"])).select(
-        *[rows[c] for c in rows.columns if c not in ("source_size", "target", "times")], "source_size", "target",
-        (F.col("copies") + (hashed < F.col("cut")).cast("long")).alias("times"))
+    """Add ``source_size``, ``target`` and ``times``: how often the mix takes each row.
+
+    Columns of these names are replaced, any others may have any names. Null and empty texts have
+    no words; they are taken like others of their hash. No rows give no rows.
+    """
+    kept = [c for c in rows.columns if c.lower() not in ("source_size", "target", "times")]
+    own = rows.select(F.struct(*[rows[c] for c in kept]).alias("_row"), rows["source"].alias("_source"), hashed.alias("_hash"))
+    p = plan.select(F.struct(*plan.columns).alias("_plan"))
+    return own.join(p, own["_source"].eqNullSafe(p["_plan"]["source"])).select(
+        *[F.col("_row")[c].alias(c) for c in kept], F.col("_plan.source_size"), F.col("_plan.target"),
+        (F.col("_plan.copies") + (F.col("_hash") < F.col("_plan.cut")).cast("long")).alias("times"))

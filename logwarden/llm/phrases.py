@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.llm import fingerprints as fp
+from logwarden.llm.bitmaps import Bitmap
 from logwarden.llm.tables import store
 
 DEPTH = 5
@@ -72,25 +73,6 @@ def _key(lang: str, hashes: np.ndarray) -> np.ndarray:
     return fp.mixed(hashes + np.uint64(int.from_bytes(lang.encode()[-8:], "little") * fp.ORDER % 2**64))
 
 
-class Bitmap:
-    """A set of 64-bit keys by their leading bits: it holds all that were put in, and perhaps a few more."""
-
-    def __init__(self, keys: DataFrame):
-        """From a column ``key``. The size follows the number of keys up to 64 MB."""
-        bits = int(np.clip(np.ceil(np.log2(16 * max(keys.count(), 1))), 16, 29))
-        self.shift, self.map = np.uint64(64 - bits), np.zeros(1 << bits - 3, np.uint8)
-        part = 1 << max(bits - 10, 3)
-        slot = F.shiftrightunsigned("key", 64 - bits)
-        for r in keys.groupBy(F.floor(slot / part).alias("part")).agg(F.collect_set((slot % part).cast("int")).alias("at")).toLocalIterator():
-            own = np.zeros(part, np.uint8)
-            own[r["at"]] = 1
-            self.map[r.part * part >> 3: (r.part + 1) * part >> 3] = np.packbits(own, bitorder="little")
-
-    def holds(self, keys: np.ndarray) -> np.ndarray:
-        slot = (keys >> self.shift).astype(np.int64)
-        return self.map[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
-
-
 def word_keys(words: DataFrame) -> DataFrame:
     """``key`` of each row of ``lang, hash``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

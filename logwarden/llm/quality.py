@@ -9,7 +9,9 @@ documents like it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.llm.tables import WORD, let, store
@@ -20,6 +22,9 @@ WINDOW = 8
 MEASURES = {"mark_share": 0.04, "symbol_share": 0.01, "dup_line_share": 0.5, "echo_share": 0.3, "mean_word": 4.0}
 #: In short texts a few marks or symbols say nothing: so many don't count.
 FREE_MARKS = 5
+#: Buckets of the quantile sketches grow by this factor; ``ZERO`` is the bucket of 0.
+STEP = 1.01
+ZERO = -1_000_000
 MEASURED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
@@ -84,8 +89,34 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         share(F.col("_of.words.echoes"), n).alias("echo_share"), share(chars, n).alias("mean_word"))
 
 
+def sketches(measured: DataFrame) -> DataFrame:
+    """``lang, source, measure, bucket, n``: how many usable documents have a measure in each bucket.
+
+    The sketch of a quantile: bucket borders grow by ``STEP``, so a quantile is off by at most that
+    part of its value, and sketches merge by adding up counts, in any order and with the same result.
+    """
+    bucket = lambda m: F.when(F.col(m) > 0, F.ceil(F.log(F.col(m)) / F.lit(math.log(STEP))).cast("int")).otherwise(ZERO)
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), bucket(m).alias("bucket")) for m in MEASURES])).alias("_m")
+    return measured.where("not base_failed").select(measured["lang"].alias("lang"), measured["source"].alias("source"), each).groupBy(
+        "lang", "source", "_m.measure", "_m.bucket").agg(F.count("*").alias("n"))
+
+
+def _usual(found: DataFrame, keys: list[str], half: int, width: float) -> DataFrame:
+    """``keys, measure, most, weight`` from sketches: each group's own limit, and how much it counts."""
+    merged = found.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy(*keys, "measure")  # as many rows as buckets at most
+    upto = F.sum("n").over(group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = merged.select(*keys, "measure", "bucket", upto.alias("upto"), F.sum("n").over(group).alias("all"))
+    value = lambda b: F.when(b > ZERO, F.pow(F.lit(STEP), b)).otherwise(0.0)
+    at = lambda q: value(F.min(F.when(F.col("upto") >= q * F.col("all"), F.col("bucket"))))
+    margin = F.create_map(*[F.lit(x) for pair in MEASURES.items() for x in pair])
+    return ranked.groupBy(*keys, "measure").agg(at(0.1).alias("low"), at(0.5).alias("mid"), F.max("all").alias("all")).select(
+        *keys, "measure", (F.col("mid") + F.greatest(margin[F.col("measure")], width * (F.col("mid") - F.col("low")))).alias("most"),
+        (F.col("all") / (F.col("all") + half)).alias("weight"))
+
+
 def limits(measured: DataFrame, half: int = 500, width: float = 8.0) -> DataFrame:
-    """For each ``lang`` and ``source`` the upper limit of each measure.
+    """For each ``lang`` and ``source`` the upper limit ``most_...`` of each measure.
 
     A limit lies above the median by ``width`` times the distance between the
     median and the tenth percentile: the lower half of a group tells its normal
@@ -93,32 +124,29 @@ def limits(measured: DataFrame, half: int = 500, width: float = 8.0) -> DataFram
     from that of all documents to its own as it grows, and lies midway at ``half``
     documents. A source moves likewise from its language's limit to its own, but only to
     a stricter one: a source that is mostly junk doesn't make junk usual.
+    Without a usable document there are no limits.
     """
-    groups = store(measured.where("not base_failed").groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]), "quality-sketches")
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
-
-    def own(sketches: DataFrame, *keys: str) -> DataFrame:
-        at = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
-        return sketches.select(*keys, (F.col("n") / (F.col("n") + half)).alias("weight"), *[
-            (at(m, 0.5) + F.greatest(F.lit(margin), width * (at(m, 0.5) - at(m, 0.1)))).alias(m)
-            for m, margin in MEASURES.items()])
-
-    g, c = own(groups, "lang", "source").alias("g"), own(groups.agg(*merged)).alias("c")
-    langs = own(groups.groupBy("lang").agg(*merged), "lang").alias("l")
-    toward = lambda wide, m, of: F.col(wide) + F.col(f"{of}.weight") * (F.col(f"{of}.{m}") - F.col(wide))
-    usual = langs.join(F.broadcast(c)).select("l.lang", *[toward(f"c.{m}", m, "l").alias(m) for m in MEASURES]).alias("u")
-    return store(g.join(usual, F.col("g.lang").eqNullSafe(F.col("u.lang"))).select("g.lang", "g.source", *[
-        F.least(F.col(f"u.{m}"), toward(f"u.{m}", m, "g")).alias(f"most_{m}") for m in MEASURES]), "quality-limits")
+    found = store(sketches(measured), "quality-sketches")
+    own = _usual(found, ["lang", "source"], half, width).alias("g")
+    langs, every = _usual(found, ["lang"], half, width).alias("l"), _usual(found, [], half, width).alias("c")
+    toward = lambda wide, of: F.col(wide) + F.col(f"{of}.weight") * (F.col(f"{of}.most") - F.col(wide))
+    usual = langs.join(every, "measure").select("lang", "measure", toward("c.most", "l").alias("most")).alias("u")
+    strict = own.join(usual, F.col("g.lang").eqNullSafe(F.col("u.lang")) & (F.col("g.measure") == F.col("u.measure"))).select(
+        "g.lang", "g.source", "g.measure", F.least("u.most", toward("u.most", "g")).alias("most"))
+    return store(strict.groupBy("lang", "source").agg(*[
+        F.max(F.when(F.col("measure") == m, F.col("most"))).alias(f"most_{m}") for m in MEASURES]), "quality-limits")
 
 
 def judge(measured: DataFrame, found: DataFrame) -> DataFrame:
-    """Add ``kept``: not ``base_failed``, and every measure within the limit of its language and source."""
-    most = found.withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    """Add ``kept``: not ``base_failed``, and every measure within the limit of its language and source.
+
+    Columns of ``measured`` may have any names. Groups without limits have no document that passes the base rules.
+    """
+    most = found.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct(*[f"most_{m}" for m in MEASURES]).alias("_most"))
     within = F.lit(True)
     for m in MEASURES:
-        within &= F.coalesce(F.col(m) <= F.col(f"most_{m}"), F.lit(True))
+        within &= F.coalesce(measured[m] <= most["_most"][f"most_{m}"], F.lit(True))
     joined = measured.join(most, measured["lang"].eqNullSafe(most["_lang"])
                            & measured["source"].eqNullSafe(most["_source"]), "left")
     return joined.select(*[measured[c] for c in measured.columns if c.lower() != "kept"],
-                         (~F.col("base_failed") & within).alias("kept"))
+                         (~measured["base_failed"] & within).alias("kept"))

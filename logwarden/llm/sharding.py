@@ -27,8 +27,9 @@ def shard_by_bytes(docs: DataFrame, size: Column, shards: int = 16) -> DataFrame
     of copies spreads over the shards. No rows give no rows.
     """
     placed = with_place(docs)
-    sizes = store(placed.select("place", "row.*").select(
-        "place.file", "place.nth", F.coalesce(size.cast("long"), F.lit(0).cast("long")).alias("bytes")), "row-bytes")
+    # The size is an expression over the table's own columns, which may have any names.
+    sized = with_place(docs, F.coalesce(size.cast("long"), F.lit(0).cast("long")))
+    sizes = store(sized.select("place.file", "place.nth", F.col("extra").alias("bytes")), "row-bytes")
     if not sizes.groupBy("file").agg(F.count("*").alias("n"), F.max("nth").alias("last")).where("n <= last").isEmpty():
         return shard_by_bytes(store(docs, "filtered-rows"), size, shards)  # some rows of the files aren't asked for
 

@@ -33,15 +33,17 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def with_place(df: DataFrame) -> DataFrame:
+def with_place(df: DataFrame, extra: Column | None = None) -> DataFrame:
     """``row``, a struct of all columns, and its ``place``: the file it is stored in and its number there.
 
     The place names a row for good, however often the table is read. Tables that don't come
-    straight from Parquet files are stored first.
+    straight from Parquet files are stored first. ``extra`` adds a column of that name, worked out from the table's own.
     """
+    more = [] if extra is None else [extra.alias("extra")]
+
     def placed(stored: DataFrame) -> DataFrame:
         return stored.select(F.struct(*[stored[c] for c in stored.columns]).alias("row"), F.struct(
-            F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("nth")).alias("place"))
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("nth")).alias("place"), *more)
 
     try:
         return placed(df)

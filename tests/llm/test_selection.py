@@ -92,3 +92,37 @@ def test_shards_are_contiguous_and_even(docs, rows):
             assert sorted(r.slot for r in shard) == list(range(len(shard)))
             assert abs(sum(r.bytes for r in shard) - sum(r.bytes for r in got) / 4) <= max(r.bytes for r in got)
     assert sharding.shard_by_bytes(docs.limit(0), size).count() == 0
+
+
+def test_clashing_column_names_change_nothing(docs):
+    names = ["target", "source_size", "copies", "cut", "place", "row", "file", "nth", "extra", "shard", "most_mark_share", "_plan", "measure", "n", "weight"]
+    more = docs.select("*", *[F.lit(3).alias(n) for n in names if n != "n"])
+    assert Counter((r.doc_id, r.times) for r in _all_mixed(more)) == Counter((r.doc_id, r.times) for r in _mixed(docs))
+    size = F.octet_length("text") + 1
+    assert Counter(sharding.shard_by_bytes(more, size, 4).select("doc_id", "text").collect()) == Counter(docs.select("doc_id", "text").collect())
+    judged = [quality.judge(m, quality.limits(m)).select("doc_id", "kept") for m in (quality.measure(more), quality.measure(docs))]
+    assert Counter(judged[0].collect()) == Counter(judged[1].collect())
+
+
+def _all_mixed(docs):
+    rows = docs.select("source", word_count("text").alias("size"), mixing.document_hash("doc_id", "text").alias("hash"))
+    plan = mixing.plan_mix(rows, mixing.source_weights(rows))
+    return mixing.apply_mix(docs, plan, mixing.document_hash("doc_id", "text")).collect()
+
+
+def test_quality_without_a_usable_document_keeps_none(spark, docs, tmp_path):
+    # Stored tables, so that nothing is known to be empty beforehand.
+    for k, table in enumerate((docs.limit(0), docs.where("length(text) < 9 or text is null"))):
+        quality.measure(table).write.parquet(str(tmp_path / str(k)))
+        measured = spark.read.parquet(str(tmp_path / str(k)))
+        found = quality.limits(measured)
+        assert found.collect() == [] and quality.judge(measured, found).where("kept").count() == 0
+        assert quality.judge(measured, found).count() == table.count()
+
+
+def test_quality_limits_are_near_the_quantiles_and_repeat(spark):
+    rows = [(k, "en", "s", False, (k * 7919 % 1000) / 1000, 0.0, 0.0, 0.0, 3.0 + k % 10 / 10) for k in range(3000)]
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, source string, base_failed boolean, " + ", ".join(f"{m} double" for m in quality.MEASURES))
+    first = quality.limits(measured.repartition(7)).collect()
+    assert first == quality.limits(measured.repartition(3)).collect()
+    assert abs(first[0].most_mark_share - (0.5 + 8 * 0.4)) < 0.08 and first[0].most_symbol_share == 0.01
