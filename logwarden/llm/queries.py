@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm import decontaminate, jaccard, languages, licenses, linechunks, mixing, phrases, quality, sharding, spelling, tokenfile
+from logwarden.llm import decontaminate, jaccard, languages, licenses, linechunks, mixing, phrases, quality, sharding, spelling, tokenfile, warc
 from logwarden.llm.tables import store, word_count
 from logwarden.session import new_run_dir
 
@@ -81,6 +81,13 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "licenses", (F.size("licenses") > 0).alias("licensed"))
 
 
+def derive_page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata and text of every crawled response, also written as WARC files."""
+    derived = store(warc.derive_records(table(spark, folder, "crawl_responses")), "page-records")
+    warc.write_records(derived, new_run_dir(spark, "warc"))
+    return derived.select("refers_to", "warc_type", "target_uri", "captured_at", "http_status", "http_headers", "links", "text")
+
+
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent near spelling of every longer word, and the spelling these lead to."""
     return spelling.spelling_variants(table(spark, folder, "documents").select("doc_id", "text"))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+import gzip
+import hashlib
 import json
 import os
+import time
 import zlib
 
 import numpy as np
@@ -11,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logwarden.llm import chat, rangecoder, tokenfile, warc
+from logwarden.llm import chat, markup, rangecoder, tokenfile, warc
 
 
 def test_every_layout_gives_turns_that_can_be_read_back(spark):
@@ -37,20 +41,65 @@ def test_every_layout_gives_turns_that_can_be_read_back(spark):
     assert got[90].layout is None and got[91].layout is None
 
 
-def test_derived_records_refer_to_their_response(spark):
-    page = b"<html lang=de><title>T &amp; U</title><script>x='</p>'</script><p>Gr\xc3\xbc\xc3\x9fe<br>an <b>al</b>le<!-- no --></p></html>"
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + page
-    response = warc.write_record({"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a.example/",
-                                  "WARC-Date": "2026-03-02T00:00:00Z"}, http)
-    table = spark.createDataFrame([(1, bytearray(response)), (2, None), (3, bytearray(b"no record"))], "page_id long, record binary")
-    about, text = sorted(warc.derive_records(table, "page_id").collect(), key=lambda r: r.warc_type, reverse=True)
-    assert text.block == "T & U\nGrüße\nan alle" and "language: de" in about.block
-    for r in (about, text):
-        _, fields, block = warc.headers(bytes(r.record))
-        assert r.page_id == 1 and fields["warc-refers-to"] == "<urn:uuid:1>" and fields["warc-target-uri"] == "http://a.example/"
-        block = block[: int(fields["content-length"])]
-        assert fields["warc-block-digest"] == warc.digest(block) and block.decode() == r.block
-        assert fields["warc-source-payload-digest"] == warc.digest(page)
+def test_pages_are_read_as_browsers_read_them():
+    cases = {
+        "T &amp; U<p>an <b>al</b>le<br>x<!-- no --->y": "T & U an alle xy",
+        "<script>x='</p>'; <!-- <script> </script> --></script >a<style>b</style>c": "a c",
+        "a<!-->b<!--->c<!-- > --!>d<? x >e<!DOCTYPE html>f</ g>h": "abcdefh",
+        "1 < 2 <3 &lt;b&gt; &#x80; &#0; &notit; &copy2": "1 < 2 <3 <b> \u20ac \ufffd \u00acit; \u00a92",
+        "<title><b>&eacute;</title>x<p title='>' a=\"<i>\">y": "<b>é x y",
+        "kept <script>lost": "kept", "kept <p class='lost": "kept", "kept <!-- lost > ": "kept", "a<": "a<", "a</": "a</"}
+    for page, text in cases.items():
+        assert warc.WHITE.sub(" ", markup.text_and_links(page)[0]).strip() == text, page
+    links = markup.text_and_links("<A title='a > b' HREF=\"/x?a=1&amp;b=2&copy=3\">1</a><a href=/y/>2</a><a name=n><!--<a href=z>--><a href='' href=q>")
+    assert links[1] == ["/x?a=1&b=2&copy=3", "/y/", ""]
+
+
+def test_damaged_pages_take_time_by_their_length():
+    start = time.monotonic()
+    for piece in ("<script ", "<script>", "<!--", "<!-- <script>", "<a href='", "<title>", "</", "<", "<a b", "&#", "<style></style", " / "):
+        markup.text_and_links("<p>" + piece * (400_000 // len(piece)))
+    assert time.monotonic() - start < 20
+
+
+def test_derived_records_refer_to_their_response(spark, tmp_path):
+    # Made-up responses, some damaged on purpose.
+    page = "<html><meta charset=windows-1251><p>Привет</p><a href='/a'>б</a>".encode("cp1251")
+    head = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\ncontent-TYPE: Text/HTML\r\nSet-Cookie: b=2\r\n"
+    packed = gzip.compress(page)
+    chunks = b"5;x=y\r\n" + packed[:5] + b"\r\n" + f"{len(packed) - 5:X}\r\n".encode() + packed[5:] + b"\r\n0\r\n\r\n"
+    both = head + b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n\r\n"
+    text = "Привет б"
+    cases = [(head + b"\r\n" + page, 200, 3, text), (both + chunks, 200, 5, text), (both + chunks[:-9], 200, 5, None),
+             (head + b"Content-Encoding: br\r\n\r\n" + page, 200, 4, None), (head + b"\r\n", 200, 3, None),
+             (b"HTTP/1.1 404 Not Found\r\nContent-Type: text/plain; charset=latin1\r\n\r\n<b>\xfc \x80\n\n", 404, 1, "<b>ü €"),
+             (b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89PNG", 200, 1, None), (None, None, 0, None), (b"", None, 0, None),
+             (head + b"\r\n<!-- only -->", 200, 3, "")]
+    when = datetime.datetime(2026, 3, 2, 1, 2, 3)
+    table = spark.createDataFrame([(k, f"http://a.example/{k}", when, c[0] and bytearray(c[0]), "x") for k, c in enumerate(cases)],
+                                  "response_id long, target_uri string, captured_at timestamp, payload binary, text string")
+    derived = warc.derive_records(table)
+    got = {(r.refers_to, r.warc_type): r for r in derived.collect()}
+    assert len(got) == len(cases) + sum(c[3] is not None for c in cases)
+    for k, (_, status, headers, text) in enumerate(cases):
+        about, found = got[k, "metadata"], got.get((k, "conversion"))
+        assert (about.http_status, len([x for x in about.http_headers if x]), about.text) == (status, headers, None), k
+        assert about.links == (["/a"] if k < 2 else []) and (found and found.text) == text, k
+    assert got[0, "metadata"].http_headers == ["Set-Cookie: a=1", "content-TYPE: Text/HTML", "Set-Cookie: b=2"]
+    assert warc.derive_records(table.limit(0)).count() == 0
+
+    warc.write_records(derived, str(tmp_path / "warc"))
+    data, records = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "warc").glob("*.gz")), []
+    while data:
+        fields, _, data = data.partition(b"\r\n\r\n")
+        first, *lines = fields.decode().split("\r\n")
+        fields = dict(x.split(": ", 1) for x in lines)
+        size = int(fields["Content-Length"])
+        assert first == "WARC/1.1" and data[size: size + 4] == b"\r\n\r\n"
+        assert fields["WARC-Block-Digest"] == "sha256:" + hashlib.sha256(data[:size]).hexdigest()
+        records.append((int(fields["WARC-Refers-To-Response"]), fields["WARC-Type"], fields["WARC-Target-URI"], fields["WARC-Date"]))
+        data = data[size + 4:]
+    assert sorted(records) == sorted((k, kind, f"http://a.example/{k}", "2026-03-02T01:02:03Z") for k, kind in got)
 
 
 def test_range_coder_returns_every_id():
