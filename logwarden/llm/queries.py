@@ -76,9 +76,9 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """Names of the license notices that each document holds."""
-    return licenses.find_licenses(table(spark, folder, "documents"), licenses.notices(spark)).select(
-        "doc_id", "licenses", (F.size("licenses") > 0).alias("licensed"))
+    """The licenses under which each document says it may be used."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return licenses.find_licenses(docs, licenses.notices(spark)).select("doc_id", "licenses")
 
 
 def derive_page_records(spark: SparkSession, folder: str) -> DataFrame:

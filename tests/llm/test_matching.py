@@ -97,12 +97,32 @@ def test_lines_repeated_in_a_row_stay_once(spark):
 
 
 def test_licenses_are_found_anywhere_in_a_text(spark):
-    notice = licenses.NOTICES
-    texts = [prose(1, 50) + f" {notice['MIT']}. " + prose(2, 50), notice["GPL-3.0"].upper(), notice["Apache-2.0"] + "\n" + notice["CC-BY-4.0"],
-             None, "", "License", prose(3, 3000), prose(3, 2000) + " " + notice["GPL-2.0"]]
+    cases = {
+        prose(1, 50) + " Released under the MIT License. " + prose(2, 50): ["MIT"],
+        "LICENSED UNDER THE GNU GENERAL PUBLIC LICENSE, VERSION 3.": ["GPL-3.0"],
+        "Licensed under the Apache License, Version 2.0\nLicensed under CC BY 4.0": ["Apache-2.0", "CC-BY-4.0"],
+        "": [], "License": [], prose(3, 3000): [],
+        prose(3, 2000) + " available\nunder the terms of the GNU General\n# Public License v2": ["GPL-2.0"],
+        "SPDX-License-Identifier: BSD-3-Clause */ released under BSD 2-Clause 'Simplified' License": ["BSD-2-Clause", "BSD-3-Clause"],
+        "published under LGPL-2.1 and distributed under the Unlicense": ["LGPL-2.1", "Unlicense"],
+        "licensed under Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": ["CC-BY-NC-SA-4.0"],
+        "licensed under CC-BY-NC-4.0": ["CC-BY-NC-4.0"], "available under CC0 1.0, zlib": ["CC0-1.0"],
+        "licensed under GPL 2.1": [], "licensed under the Apache License 2.0.1": [], "licensed under terms of MIT": [],
+        "We like the MIT License. All rights reserved.": [], "unlicensed under MIT": [], "licensed under MITx": [],
+        "under MIT licensed, licensed under the": [], "1.1" * 40_000 + " licensed under Zlib": ["Zlib"]}
+    texts = [*cases, None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.licenses for r in licenses.find_licenses(docs, licenses.notices(spark)).collect()}
-    assert [got[k] for k in range(8)] == [["MIT"], ["GPL-3.0"], ["Apache-2.0", "CC-BY-4.0"], [], [], [], [], ["GPL-2.0"]]
+    for k, text in enumerate(texts):
+        assert got[k] == cases.get(text, []), text
+    assert licenses.find_licenses(docs.limit(0), licenses.notices(spark)).count() == 0
+
+
+def test_every_license_is_found_by_identifier_and_name(spark):
+    texts = [(license, f"{prose(k, 30)} distributed under the {name}, {prose(k + 1, 30)}")
+             for k, (license, names) in enumerate(licenses.NAMES.items()) for name in [license, *names]]
+    found = licenses.find_licenses(spark.createDataFrame(texts, "doc_id string, text string"), licenses.notices(spark))
+    assert found.count() == len(texts) and [(r.doc_id, r.licenses) for r in found.where("licenses <> array(doc_id)").collect()] == []
 
 
 def test_standard_headers_and_long_notices_are_found(spark):
@@ -113,7 +133,7 @@ def test_standard_headers_and_long_notices_are_found(spark):
         "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided",
         "CC-BY-SA-3.0": "under a Creative Commons Attribution-ShareAlike 3.0 Unported License"}
     docs = spark.createDataFrame([(k, f"{prose(1, 40)} {t} {prose(2, 40)}") for k, t in texts.items()], "doc_id string, text string")
-    got = {r.doc_id: r.licenses for r in licenses.find_licenses(docs, licenses.notices(spark)).collect()}
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(docs, licenses.headers(spark)).collect()}
     assert got == {k: [k] for k in texts}
     # A notice with many repeated shingles is longer than the number of its different ones.
     long = "free for all " * 20 + "and for ever"
