@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import anomalies as an
-from ..operators import accounts, authlog, forest as fo, normalize, quality, reports, rules, triage as tr
+from ..operators import accounts, authlog, campaigns, forest as fo, normalize, quality, reports, rules, triage as tr
 from ..session import configure, new_run_dir
 from ..sources import store as st
 from ..sources.feeds import read_table
-from . import detect, etl, inputs, scoring, triage_jobs
+from . import daily, detect, etl, inputs, scoring, triage_jobs
 
 YEAR = inputs.DEFAULT_YEAR
 
@@ -352,3 +352,13 @@ def triage_stored_anomalies(spark: SparkSession, d: str) -> DataFrame:
     return triage_jobs.triage_stored_anomalies(
         spark, _fresh_store(spark, "stored-triage"), upgrade_legacy_anomalies(spark, d), _events(spark, d),
         read_table(spark, d, "triage_replies"))
+
+
+def link_guessing_campaigns(spark: SparkSession, d: str) -> DataFrame:
+    """Password guessing spread over addresses and accounts, over all hosts with logins."""
+    return campaigns.guessing_campaigns(inputs.account_events(spark, d, YEAR))
+
+
+def refresh_daily_figures(spark: SparkSession, d: str) -> DataFrame:
+    """Daily counts and exact address counts of a new store after its first load."""
+    return daily.refresh_daily_figures(st.Store(spark, new_run_dir(spark, "store")), _events(spark, d))
