@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.llm import fingerprints as fp
-from logwarden.llm.components import components
 from logwarden.llm.tables import store, with_place
+from logwarden.operators.graph import components
 
 BANDS, ROWS = 30, 4
 SHINGLE = 5
