@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import anomalies as an
 from ..operators import accounts, authlog, campaigns, forest as fo, normalize, quality, reports, rules, triage as tr
-from ..session import configure, new_run_dir
+from ..session import configure, keep_table, new_run_dir
 from ..sources import store as st
 from ..sources.feeds import read_table
-from . import daily, detect, etl, inputs, scoring, triage_jobs
+from . import daily, detect, etl, inputs, scoring, traffic, triage_jobs
 
 YEAR = inputs.DEFAULT_YEAR
 
@@ -362,3 +362,13 @@ def link_guessing_campaigns(spark: SparkSession, d: str) -> DataFrame:
 def refresh_daily_figures(spark: SparkSession, d: str) -> DataFrame:
     """Daily counts and exact address counts of a new store after its first load."""
     return daily.refresh_daily_figures(st.Store(spark, new_run_dir(spark, "store")), _events(spark, d))
+
+
+def label_unlabelled_flows(spark: SparkSession, d: str) -> DataFrame:
+    """Traffic labels for later, unlabelled and exported flows; the share of right ones is stored per label."""
+    flows = traffic.flow_features(read_table(spark, d, "flows"), "flow_id").unionByName(
+        traffic.flow_features(read_table(spark, d, "flow_export"), "row_id"))
+    model = traffic.fit_labels(flows, new_run_dir(spark, "traffic-model"))
+    predicted = keep_table(traffic.predict_labels(flows, model), "flow-labels")
+    keep_table(traffic.right_per_label(predicted), "flow-label-report")
+    return predicted
