@@ -214,10 +214,12 @@ CLASSIFIED_COLUMNS = ["line_id", "timestamp", "host", "process", "kind", "user",
                       "service", "uid", "gid", "ruser", "tally", "session_id", "code"]
 
 
-def with_stripped_line(lines: DataFrame) -> DataFrame:
-    """Distinct delivered lines (copies share ``line_id``) with the stripped text."""
-    return (lines.select("line_id", "line").dropDuplicates(["line_id", "line"])
-            .withColumn("raw_line", strip(F.col("line"))))
+def with_stripped_line(lines: DataFrame, distinct: bool = True) -> DataFrame:
+    """Delivered lines with the stripped text; copies, which share ``line_id``, are dropped if ``distinct``."""
+    lines = lines.select("line_id", "line")
+    if distinct:
+        lines = lines.dropDuplicates(["line_id", "line"])
+    return lines.withColumn("raw_line", strip(F.col("line")))
 
 
 def _header_columns(df: DataFrame, year: int) -> DataFrame:
@@ -244,13 +246,14 @@ def keep_where(df: DataFrame, condition, columns: list) -> DataFrame:
     return df.select(F.inline(F.array_compact(F.array(keep))))
 
 
-def parse_syslog_headers(lines: DataFrame, year: int = 2026) -> DataFrame:
+def parse_syslog_headers(lines: DataFrame, year: int = 2026, distinct: bool = True) -> DataFrame:
     """Keep classic syslog records and split them into header fields and message.
 
     Blank, ``#`` comment, other header shapes and impossible dates are dropped.
     The year is a parameter because syslog lines carry none; times are UTC.
+    Without ``distinct`` copies of a line stay, as on a stream, which would have to remember every line.
     """
-    df = _header_columns(with_stripped_line(lines), year)
+    df = _header_columns(with_stripped_line(lines, distinct), year)
     return keep_where(df, F.col("timestamp").isNotNull(), [
         F.col("line_id"), F.col("timestamp"),
         F.get("_h", F.lit(3)).alias("host"),
