@@ -3,10 +3,10 @@
 1. Documents with equal shingle sets count as one set. MinHash bands bring
    similar sets together: of each band's sets the best connected is the centre,
    and a set that truly agrees with its centre joins the centre's group.
-2. What is left are links between groups. A token-group table says which groups
-   hold a token. A set can agree with a set of another group only if that group's
-   union covers enough of it, so only groups that do are opened, and their sets
-   compared one by one.
+2. What is left are links between groups. Sets that meet in bands, directly or through
+   others, are a family, partitioned into groups of bounded size with similar sets together. A
+   token-group table holds each group's union. A set can agree with a set of another group only if that
+   group's union covers enough of it, so only groups that do are opened, and their sets compared one by one.
 
 Sets with no partner in any band, most of a corpus, cost nothing after the first
 pass. The chance that two sets of similarity 0.8 share no band is about one in
@@ -30,8 +30,9 @@ from logwarden.operators.graph import components
 BANDS, ROWS = 30, 4
 SHINGLE = 5
 SIMILAR = 80  # per cent
-#: Shingles in a group of the last step, on average; two groups are compared in one task.
+#: Shingles and sets in a group of the last step, on average; two groups are compared in one task.
 GROUP_TOKENS = 100_000
+GROUP_SETS = 1_500
 
 _rng = np.random.default_rng(11)
 FACTORS = _rng.integers(0, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -147,19 +148,47 @@ def _between_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
         100 * (F.col("n") - F.coalesce("alone", F.lit(0))) >= SIMILAR * F.col("n"))
     able = store(able.join(met.select("set_id", "band"), "set_id").select("set_id", "n", "grp", "band"), "able-members")
 
-    # Sets that meet in a band, directly or through others, are one family, dealt into groups of bounded size.
+    # Sets that meet in a band, directly or through others, are one family.
     chained = able.join(able.groupBy("band").agg(F.min("set_id").alias("b")), "band")
-    family = components(chained.select(F.col("set_id").alias("a"), "b"))
-    of_family = able.select("set_id", "n", "grp").distinct().join(family.withColumnRenamed("node", "set_id"), "set_id")
-    dealt = of_family.groupBy("component").agg(F.ceil(F.sum("n") / GROUP_TOKENS).cast("int").alias("groups"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("groups")).cast("int")
-    queries = of_family.join(dealt, "component").select(
-        "component", "set_id", "grp", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("other"))
-    return queries.join(sets, "set_id").select(
-        "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "grp", "shingles") \
+    family = components(chained.select(F.col("set_id").alias("a"), "b")).withColumnRenamed("node", "set_id")
+    lead = able.groupBy("grp").agg(F.min("band").alias("lead"))
+    of_family = able.select("set_id", "n", "grp").distinct().join(family, "set_id").join(lead, "grp")
+    grouped = store(_grouped(of_family), "token-groups")
+    return _opened(grouped, sets).join(sets, "set_id").select("component", "i", "j", "set_id", "grp", "shingles") \
         .groupBy("component", "i", "j").applyInArrow(_open, "a long, b long")
 
 
+def _grouped(of_family: DataFrame) -> DataFrame:
+    """Each set's group ``own`` and all groups of its family, ``groups``.
+
+    Sets that are known to agree, or share their least band, lie together, unless they are too many for one group.
+    """
+    parts = F.ceil(F.greatest(F.sum("n") / GROUP_TOKENS, F.count("*") / GROUP_SETS))
+    near = of_family.join(of_family.groupBy("component").agg(parts.alias("parts")), "component") \
+        .withColumn("near", F.pmod("lead", "parts")).drop("parts")
+    split = near.groupBy("component", "near").agg(parts.alias("parts"))
+    own = F.shiftleft("near", 32) + F.pmod(F.xxhash64("set_id"), F.col("parts"))
+    dealt = near.join(split, ["component", "near"]).select("component", "set_id", "n", "grp", own.alias("own"))
+    return dealt.join(dealt.groupBy("component").agg(F.collect_set("own").alias("groups")), "component")
+
+
+def _opened(grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """``component, i, j, set_id, grp`` for the pairs of groups ``i, j`` in which a set has to be compared."""
+    alone = grouped.where(F.size("groups") == 1).select("component", F.col("own").alias("i"), F.col("own").alias("j"), "set_id", "grp")
+    several = grouped.where(F.size("groups") > 1)
+    tokens = several.join(sets, "set_id").select("component", "set_id", "own", F.size("groups").alias("of"), F.explode("shingles").alias("token"))
+    unions = tokens.groupBy("component", "token").agg(F.collect_set("own").alias("held"), F.first("of").alias("of"))
+    # A token in all unions counts once, under -1, not once for each group.
+    unions = unions.select("component", "token", F.when(F.size("held") == F.col("of"), F.array(F.lit(-1).cast("long"))).otherwise(F.col("held")).alias("held"))
+    covered = tokens.drop("of").join(unions, ["component", "token"]).select("set_id", F.explode("held").alias("other")) \
+        .groupBy("set_id", "other").agg(F.count("*").alias("tokens")) \
+        .groupBy("set_id").agg(F.map_from_entries(F.collect_list(F.struct("other", "tokens"))).alias("covered"))
+    by = lambda group: F.coalesce(F.try_element_at("covered", group), F.lit(0))
+    enough = F.filter("groups", lambda g: 100 * (by(g) + by(F.lit(-1).cast("long"))) >= SIMILAR * F.col("n"))
+    return several.join(covered, "set_id").select("component", "set_id", "grp", "own", F.explode(enough).alias("other")).select(
+        "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "grp").union(alone)
+
+
 def _open(sets: pa.Table) -> pa.Table:
     """Links between the sets of two groups, enough to connect all that are connected.
 

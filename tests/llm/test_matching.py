@@ -33,6 +33,30 @@ def test_groups_equal_those_of_all_pairs(docs, rows):
     assert kept.columns == docs.columns and kept.count() == len(set(group[k] for k in range(len(rows)) if sets[k])) + sum(not s for s in sets)
 
 
+def test_large_families_are_compared_group_by_group(spark, monkeypatch, tmp_path):
+    """Notices made up from a few templates: those of one template differ in a number, the longer ones are linked."""
+    monkeypatch.setattr(jaccard, "GROUP_SETS", 12)
+    opened = []
+    compare = jaccard._opened
+    monkeypatch.setattr(jaccard, "_opened", lambda grouped, sets: opened.append((grouped, compare(grouped, sets))) or opened[-1][1])
+    texts = []
+    for k in range(160):
+        words = prose(k % 5, 200).split()[:47 + k % 5]
+        # Neighbours in the chain of one template share its ends.
+        texts.append(" ".join(words[:20] + [f"number{k}"] + words[20:] + prose(50 + k % 3, 3).split()))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for _ in range(12):
+        for a, x in enumerate(sets):
+            group[a] = min(group[b] for b, y in enumerate(sets) if 100 * len(x & y) >= 80 * len(x | y))
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "notices"))
+    found = jaccard.similar_documents(spark.read.parquet(str(tmp_path / "notices")))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
+    grouped, pairs = opened[0]
+    assert grouped.selectExpr("max(size(groups))").first()[0] > 1
+    assert pairs.groupBy("component", "i", "j").count().selectExpr("max(count)").first()[0] <= 4 * jaccard.GROUP_SETS
+
+
 def test_passages_equal_a_plain_search(spark, docs, rows):
     word = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [("a", prose(3, 51)[40:200]), ("b", "one two"), ("c", None), ("d", ""), ("e", prose(3, 51)[90:260].upper()),
