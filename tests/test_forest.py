@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from logwarden.operators import forest as fo
 
@@ -40,6 +41,28 @@ def test_outlier_scores_lowest_and_scores_do_not_depend_on_partitioning(spark):
     assert np.array_equal(refit.threshold, model.threshold)
 
 
+def test_path_lengths_equal_a_walk_from_node_to_node(monkeypatch):
+    rng = np.random.default_rng(8)
+    nodes = [(t, *node) for t in range(20) for node in fo.grow_tree(rng.normal(size=(64, 2)).round(1), rng, 6)]
+    forest = fo.forest_of(pd.DataFrame(nodes, columns=fo.NODE_SCHEMA.names), 64, COLS)
+    x = np.vstack([rng.normal(size=(300, 2)).round(1), [[np.inf, -np.inf], [np.nan, 0.0]]])
+
+    def walk(tree, row):
+        node = depth = 0
+        while forest.feature[tree, node] >= 0:
+            left = row[forest.feature[tree, node]] <= forest.threshold[tree, node]
+            node, depth = (forest.left if left else forest.right)[tree, node], depth + 1
+        return depth + fo.average_path([forest.size[tree, node]])[0]
+
+    expected = [sum(walk(tree, row) for tree in range(20)) / 20 for row in x]
+    laid_out = []
+    average = fo.average_path
+    monkeypatch.setattr(fo, "average_path", lambda m: laid_out.append(len(m)) or average(m))
+    assert forest.path_lengths(x).tolist() == expected
+    assert forest.path_lengths(x[:5]).tolist() == expected[:5]
+    assert len(laid_out) == 20       # once for each tree, however many batches are scored
+
+
 def test_exact_quantile_matches_linear_interpolation(spark):
     rng = np.random.default_rng(5)
     values = np.round(rng.normal(size=2000), 3)      # many ties
