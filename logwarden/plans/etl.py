@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -103,18 +104,17 @@ def load_log_files(spark: SparkSession, folder: str, store: st.Store, year: int
         raise FileNotFoundError(f"no log file found in {folder}")
     kept = []
 
-    def events_of(records: DataFrame, number: str, normalized: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Events numbered in file order, which decides ties, and then given the ids of their records."""
-        kept.append(records.persist(StorageLevel.MEMORY_AND_DISK))
-        events = normalized(records.drop("id").withColumnRenamed("nth", number))
-        ids = records.select(F.col("nth").alias("_nth"), F.col("id").alias("_id"))
-        return events.join(ids, events["id"] == ids["_nth"]).withColumn("id", F.col("_id")).drop("_nth", "_id")
+    def events_of(records: DataFrame, key: str, normalized: Callable[..., DataFrame]) -> DataFrame:
+        """Events with the ids of their records. The key puts the place in the files first, which so decides ties."""
+        keyed = records.withColumn(key, F.struct("nth", "id")).drop("nth", "id")
+        kept.append(keyed.persist(StorageLevel.MEMORY_AND_DISK))
+        return normalized(keyed, distinct=False, id_column=f"{key}.id")
 
     def unified() -> DataFrame:
         staged, frames = new_run_dir(spark, "log-files"), []
         if "auth.log" in found:
             lines = feeds.read_auth_text(spark, at["auth.log"], f"{staged}/linux")
-            frames.append(events_of(lines, "line_id", lambda x: linux_events(x, year)))
+            frames.append(events_of(lines, "line_id", partial(linux_events, year=year)))
         for name, source, columns, normalized in (
                 ("network_traffic.csv", "network", FLOW_COLUMNS, normalize_flows),
                 ("windows_events.csv", "windows", WINDOWS_COLUMNS, normalize_windows)):

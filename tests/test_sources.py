@@ -31,6 +31,14 @@ def test_repeated_lines_get_distinct_stable_ids(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_records_of_files_are_numbered_without_a_shuffle_of_their_texts(spark, tmp_path):
+    (tmp_path / "auth.log").write_text("\n".join([HOT, "# comment", HOT, HOT]) + "\n")
+    rows = read_auth_text(spark, str(tmp_path / "auth.log"), str(tmp_path / "staged"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_same" not in plan and "hashpartitioning(nth" not in plan
+    assert rows.select("id").distinct().count() == 4
+
+
 def _values(df):
     return sorted((tuple(r) for r in df.select(*[c for c in df.columns if c not in ("id", "event_date")]).collect()), key=repr)
 
