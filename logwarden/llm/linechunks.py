@@ -139,6 +139,16 @@ def _runs(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"place {rows.schema['place'].dataType.simpleString()}, start int, stop int, hash long")
 
 
+def recurring(runs: DataFrame) -> DataFrame:
+    """The runs whose hash occurs more than once, and perhaps a few others.
+
+    Most runs occur once. Their hashes tell, so their places needn't be shuffled.
+    """
+    hashed = runs.where("hash is not null")
+    twice = store(hashed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "recurring-hashes")
+    return hashed.where(may_match(twice, "hash"))
+
+
 def _joined(copies: DataFrame) -> DataFrame:
     """``place, start, stop, source``: runs that overlap or touch, and repeat lines that do so too, as one.
 
@@ -162,8 +172,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     rows = with_place(docs)
     runs = store(_runs(rows.select("place", "row.text")), "line-runs")
-    again = runs.where("hash is not null").groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("place", "start")).alias("first")).where("n > 1")
-    later = runs.join(again.select("hash", "first"), "hash").where(F.struct("place", "start") != F.col("first"))
+    again = store(recurring(runs), "recurring-runs")
+    first = again.groupBy("hash").agg(F.min(F.struct("place", "start")).alias("first"))
+    later = again.join(first, "hash").where(F.struct("place", "start") != F.col("first"))
     in_row = runs.where("hash is null").withColumn("first", F.struct("place", (F.col("start") - 1).alias("start")))
     found = ["place", "start", "stop", "first"]
     copies = store(_joined(later.select(found).unionByName(in_row.select(found))), "repeated-runs")

@@ -112,6 +112,14 @@ def test_passages_of_short_lines_go_whole(spark):
     assert set(lines) == {x for t in texts for x in t.split("\n")}
 
 
+def test_runs_that_occur_once_stay_out_of_the_comparison(spark):
+    rows = [(k, 0, 2, k) for k in range(2000)] + [(3000 + k, 1, 3, k) for k in range(0, 2000, 100)] + [(9, 4, 5, None)]
+    runs = spark.createDataFrame(rows, "place long, start int, stop int, hash long")
+    found = Counter(r.hash for r in linechunks.recurring(runs).collect())
+    assert {h for h, n in found.items() if n > 1} == set(range(0, 2000, 100))
+    assert len(found) < 200 and None not in found
+
+
 def test_lines_repeated_in_a_row_stay_once(spark):
     texts = ["\n".join([f"start {k}", *[f"Read thing {k}."] * 12, f"end {k}"]) for k in range(5)] + ["a" + "\n" * 90 + "b", "x\nx\nx\ny"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
