@@ -92,10 +92,14 @@ def detect_anomalies(spark: SparkSession, store: st.Store, rules_table: DataFram
     return result
 
 
+#: The columns of an event that ``analyze_feeds`` reads.
+ANALYZED = ["id", "source", "event_type", *fo.FEATURES]
+
+
 def analyze_feeds(spark: SparkSession, events: DataFrame, n_trees: int = 100,
                   contamination: float = 0.05, seed: int = 42) -> DataFrame:
     """Every event with forest score, combined flag, short pattern and label (no store)."""
-    s = score_with_forest(spark, events, n_trees, seed, contamination=contamination)
+    s = score_with_forest(spark, events.select(*ANALYZED), n_trees, seed, contamination=contamination)
     return (s.scored.withColumn("rule_flag", broad_rule())
             .select("id", "source", "event_type", "severity",
                     F.col("score").alias("if_score"),

@@ -287,7 +287,7 @@ def score_new_events(spark: SparkSession, d: str, cutoff: str = "2026-03-23 00:0
 
 
 def analyze_feeds(spark: SparkSession, d: str) -> DataFrame:
-    return detect.analyze_feeds(spark, _events(spark, d, "*"))
+    return detect.analyze_feeds(spark, _events(spark, d, *detect.ANALYZED))
 
 
 def analyze_auth_log(spark: SparkSession, d: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logwarden.operators import forest as fo
 from logwarden.plans import detect, scoring
@@ -57,3 +58,12 @@ def test_scored_events_keep_their_columns(spark):
     assert s.scored.columns == [*events.columns, "score"]
     assert sorted(tuple(r)[:-1] for r in s.scored.fillna(-1).collect()) == sorted(
         tuple(r) for r in events.where("source = 'linux'").fillna(-1).collect())
+
+
+def test_feed_analysis_carries_only_the_columns_it_reads(spark, monkeypatch):
+    events, rows = _events(spark, 200)
+    scored, score = [], detect.score_with_forest
+    monkeypatch.setattr(detect, "score_with_forest", lambda s, e, *a, **k: scored.append(e.columns) or score(s, e, *a, **k))
+    found = detect.analyze_feeds(spark, events.withColumn("event_type", F.lit("flow")), n_trees=10)
+    assert "timestamp" in events.columns and scored == [detect.ANALYZED]
+    assert {r.id for r in found.where("rule_flag").collect()} == {r[0] for r in rows if (r[6] or 0) >= 5}
