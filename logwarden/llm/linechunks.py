@@ -9,12 +9,14 @@ Three kinds of runs are looked for:
   than at the lines beside it. Borders thus depend on the lines nearby alone;
 - stretches of one line repeated in a row, of which the first line stays.
 Of runs that occur more than once, anywhere, the first stays, and the others go if their bytes are the same.
+Cryptographic digests tell that, so no text moves to be compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +94,10 @@ def stretches(data: np.ndarray, offsets: np.ndarray, lines: Lines) -> tuple[np.n
     filled = np.r_[0, np.cumsum(fp.SPACED[data])]
     begins, ends = lines.begins[start], lines.ends[stop - 1]
     able = (stop - start > 1) & (ends - begins >= LEAST_BYTES) & (filled[ends] > filled[begins])
+    for k in np.flatnonzero(able):
+        # Equal lines are the same bytes one line further on; the last may lack its line feed.
+        begin, end, size = begins[k], ends[k], lines.ends[start[k]] - begins[k]
+        able[k] = (end - begin) % size in (0, size - 1) and np.array_equal(data[begin: end - size], data[begin + size: end])
     start, stop = start[able], stop[able]
     text = np.searchsorted(offsets, lines.begins[start], "right") - 1
     own = lines.first[text]
@@ -118,9 +124,16 @@ def runs_of_lines(data: np.ndarray, offsets: np.ndarray, lines: Lines) -> Iterat
         yield start[able], stop[able], hashes[able]
 
 
+def digests(data: np.ndarray, lines: Lines, text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> list[bytes]:
+    """Digests of the bytes of runs of lines, without the last line feed."""
+    begins, ends = lines.begins[lines.first[text] + start], lines.ends[lines.first[text] + stop - 1]
+    view = memoryview(np.ascontiguousarray(data))
+    return [blake2b(view[x:y], digest_size=16).digest() for x, y in zip(begins.tolist(), (ends - (data[ends - 1] == 10)).tolist())]
+
+
 def _runs(rows: DataFrame) -> DataFrame:
-    """``place, start, stop, hash`` of all runs in ``place, text``; without a hash, each line equals the one before it."""
-    names = ["place", "start", "stop", "hash"]
+    """``place, start, stop, hash, digest`` of all runs in ``place, text``; without a hash, each line equals the one before it."""
+    names = ["place", "start", "stop", "hash", "digest"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -129,14 +142,16 @@ def _runs(rows: DataFrame) -> DataFrame:
                 start, stop, hashes = (list(x) for x in zip(*runs_of_lines(data, offsets, lines)))
                 short = np.repeat(np.arange(len(start)), [len(x) for x in start]), *map(np.concatenate, (start, stop, hashes))
                 text, start, stop, hashes = (np.concatenate(x) for x in zip(short, passages(data, offsets, lines)))
+                said = digests(data, lines, text, start, stop)
                 in_row = stretches(data, offsets, lines)
                 text, start, stop = (np.concatenate(x) for x in zip((text, start, stop), in_row))
-                hashes = pa.concat_arrays([pa.array(hashes.view(np.int64)), pa.nulls(len(in_row[0]), pa.int64())])
+                none = len(in_row[0])
                 yield pa.RecordBatch.from_arrays([
                     b.column("place").slice(row, len(offsets) - 1).take(pa.array(text)), pa.array(start.astype(np.int32)),
-                    pa.array(stop.astype(np.int32)), hashes], names)
+                    pa.array(stop.astype(np.int32)), pa.concat_arrays([pa.array(hashes.view(np.int64)), pa.nulls(none, pa.int64())]),
+                    pa.array(said + [None] * none, pa.binary())], names)
 
-    return rows.mapInArrow(run, f"place {rows.schema['place'].dataType.simpleString()}, start int, stop int, hash long")
+    return rows.mapInArrow(run, f"place {rows.schema['place'].dataType.simpleString()}, start int, stop int, hash long, digest binary")
 
 
 def recurring(runs: DataFrame) -> DataFrame:
@@ -149,19 +164,11 @@ def recurring(runs: DataFrame) -> DataFrame:
     return hashed.where(may_match(twice, "hash"))
 
 
-def _joined(copies: DataFrame) -> DataFrame:
-    """``place, start, stop, source``: runs that overlap or touch, and repeat lines that do so too, as one.
-
-    ``source`` has the place, start and stop of the lines repeated.
-    """
-    ahead = F.col("start") - F.col("first.start")
-    one = Window.partitionBy("place", "of", "ahead").orderBy("start", "stop")
-    before = F.max("stop").over(one.rowsBetween(Window.unboundedPreceding, -1))
-    parts = copies.select("place", "start", "stop", F.col("first.place").alias("of"), ahead.alias("ahead")).withColumn(
-        "opens", F.when(before >= F.col("start"), 0).otherwise(1)).withColumn("part", F.sum("opens").over(one.rowsBetween(Window.unboundedPreceding, 0)))
-    return parts.groupBy("place", "of", "ahead", "part").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).select(
-        "place", "start", "stop", F.struct(F.col("of").alias("place"), (F.col("start") - F.col("ahead")).alias("start"),
-                                           (F.col("stop") - F.col("ahead")).alias("stop")).alias("source"))
+def _cut_lines(copies: DataFrame) -> DataFrame:
+    """``place, cut``: the numbers of all lines in the runs of ``place, start, stop``, each once."""
+    before = F.max("stop").over(Window.partitionBy("place").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1))
+    return copies.select("place", F.greatest("start", before).alias("start"), "stop").where("start < stop").groupBy("place").agg(
+        F.flatten(F.collect_list(F.sequence("start", F.col("stop") - 1))).alias("cut"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -173,24 +180,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     rows = with_place(docs)
     runs = store(_runs(rows.select("place", "row.text")), "line-runs")
     again = store(recurring(runs), "recurring-runs")
-    first = again.groupBy("hash").agg(F.min(F.struct("place", "start")).alias("first"))
-    later = again.join(first, "hash").where(F.struct("place", "start") != F.col("first"))
-    in_row = runs.where("hash is null").withColumn("first", F.struct("place", (F.col("start") - 1).alias("start")))
-    found = ["place", "start", "stop", "first"]
-    copies = store(_joined(later.select(found).unionByName(in_row.select(found))), "repeated-runs")
-
-    # Compare the bytes: each copy with the lines it repeats.
-    originals = copies.select("source").distinct().select("source.place", "source.start", "source.stop", "source", F.lit(True).alias("kept"))
-    by_text = copies.withColumn("kept", F.lit(False)).unionByName(originals).groupBy("place").agg(
-        F.collect_list(F.struct("start", "stop", "source", "kept")).alias("found"))
-    by_text = store(by_text, "runs-by-text")
-    each = lambda lines: F.transform("found", lambda f: F.struct(f.alias("f"), F.array_join(
-        F.slice(lines, f["start"] + 1, f["stop"] - f["start"]), "\n").alias("said")))
-    said = store(rows.select("place", "row.text").where(may_match(by_text, "place")).join(by_text, "place").select(
-        "place", F.explode(let(F.split("text", "\n"), each)).alias("r")).select("place", "r.f.*", "r.said"), "run-texts")
-    equal = said.where("not kept").join(said.where("kept").select("source", F.col("said").alias("original")), "source").where("said = original")
-    cuts = store(equal.groupBy("place").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(
-        F.sequence("start", F.col("stop") - 1))))).alias("cut")), "line-cuts")
+    first = again.groupBy("hash", "digest").agg(F.min(F.struct("place", "start")).alias("first"))
+    later = again.join(first, ["hash", "digest"]).where(F.struct("place", "start") != F.col("first"))
+    found = ["place", "start", "stop"]
+    cuts = store(_cut_lines(later.select(found).unionByName(runs.where("hash is null").select(found))), "line-cuts")
 
     text = F.col("row.text")
     kept = let(F.split(text, "\n"), lambda lines: F.array_join(F.transform(F.array_except(

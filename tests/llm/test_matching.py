@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from logwarden.llm import decontaminate, jaccard, licenses, linechunks
@@ -120,6 +121,22 @@ def test_runs_that_occur_once_stay_out_of_the_comparison(spark):
     assert len(found) < 200 and None not in found
 
 
+def test_runs_are_compared_without_moving_texts(spark, monkeypatch):
+    stored, store = [], linechunks.store
+    monkeypatch.setattr(linechunks, "store", lambda df, name: stored.append(df) or store(df, name))
+    shared = prose(700, 80)
+    docs = spark.createDataFrame([(1, f"one\n{shared}\nend"), (2, f"two\n{shared}")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in linechunks.drop_repeated_lines(docs).collect()} == {1: f"one\n{shared}\nend", 2: "two"}
+    assert stored and not [name for df in stored for name, kind in df.dtypes if kind == "string"]
+
+
+def test_digests_tell_whether_lines_are_the_same_bytes():
+    texts = [b"a b\nc\nd", b"x\na b\nc", b"a b\nC\n"]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    found = linechunks.digests(data, linechunks.lines_of(data, offsets), np.arange(3), np.array([0, 1, 0]), np.array([2, 3, 2]))
+    assert found[0] == found[1] != found[2]
+
+
 def test_lines_repeated_in_a_row_stay_once(spark):
     texts = ["\n".join([f"start {k}", *[f"Read thing {k}."] * 12, f"end {k}"]) for k in range(5)] + ["a" + "\n" * 90 + "b", "x\nx\nx\ny"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
